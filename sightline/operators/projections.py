@@ -1,0 +1,59 @@
+"""Column-level reshaping of DataFrames: tagging, alias merging, padding, filling and casting."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def tag_source(df: DataFrame, tags: Mapping[str, object]) -> DataFrame:
+    """Set constant columns, overwriting whatever the input held (e.g. the habitat)."""
+    return df.withColumns({name: F.lit(value) for name, value in tags.items()})
+
+
+def merge_alias_columns(df: DataFrame, target: str, aliases: Sequence[str]) -> DataFrame:
+    """Fold columns that hold one value under different names into ``target``.
+
+    With several aliases present the first non-NULL wins, in the given order;
+    with one it is renamed; with none the frame is unchanged.
+    """
+    present = [a for a in aliases if a in df.columns]
+    if not present:
+        return df
+    if len(present) == 1:
+        return df.withColumnRenamed(present[0], target)
+    return df.withColumn(target, F.coalesce(*[F.col(a) for a in present])).drop(
+        *[a for a in present if a != target]
+    )
+
+
+def ensure_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Add every column of ``schema`` missing from ``df`` as a typed NULL."""
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in schema.fields if f.name not in df.columns}
+    return df.withColumns(missing) if missing else df
+
+
+def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select the columns of ``schema`` in its order and types, padding absent ones with NULL."""
+    df = ensure_columns(df, schema)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def nan_to_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Treat floating-point NaN as missing: NaN becomes NULL."""
+    return df.withColumns(
+        {c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in cols if c in df.columns}
+    )
+
+
+def fill_category(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
+    """Replace NULL in the given text columns by an explicit label; empty strings stay."""
+    return df.fillna(label, subset=[c for c in cols if c in df.columns])
+
+
+def cast_flags(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Make the given columns nullable booleans, skipping absent ones."""
+    return df.withColumns({c: F.col(c).cast("boolean") for c in cols if c in df.columns})
