@@ -12,9 +12,14 @@ from sightline.schema import STRIP_CHARACTERS
 def strip_text(col: Column | str, characters: str = STRIP_CHARACTERS) -> Column:
     """Remove leading and trailing white space, keeping case and inner spaces.
 
-    A value of only white space becomes the empty string, not NULL.
+    A value of only white space becomes the empty string, not NULL. Most
+    values need no change, so the trim runs only when the first or last
+    character is one to remove.
     """
-    return F.trim(as_column(col).cast("string"), F.lit(characters))
+    c = as_column(col).cast("string")
+    chars = list(characters)
+    at_edge = F.substring(c, 1, 1).isin(chars) | F.substring(c, -1, 1).isin(chars)
+    return F.when(at_edge, F.trim(c, F.lit(characters))).otherwise(c)
 
 
 def label_with_initial(name: Column | str, group: Column | str) -> Column:

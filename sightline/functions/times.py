@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from sightline.functions.common import as_column
 
-# hours:minutes or hours:minutes:seconds, each field one or two digits.
-TIME_PATTERN = r"\A([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2}))?\z"
+# hours:minutes or hours:minutes:seconds, each field one or two digits, with
+# the ranges (hours 0-23, minutes and seconds 0-59) checked by the pattern.
+TIME_PATTERN = r"\A([01]?[0-9]|2[0-3]):[0-5]?[0-9](:[0-5]?[0-9])?\z"
 
 
 def parse_time_of_day(col: Column | str) -> Column:
@@ -17,15 +18,16 @@ def parse_time_of_day(col: Column | str) -> Column:
     Accepts ``H:m`` and ``H:m:s`` with one- or two-digit fields, hours 0 to 23
     and minutes and seconds 0 to 59; missing seconds are 00. Text is not
     trimmed first, so surrounding spaces make it invalid, as do ``24:00``,
-    ``7:05 AM``, ``0640`` and full date-time text.
+    ``7:05 AM``, ``0640`` and full date-time text. One pattern match decides
+    validity; the fields are then padded as text.
     """
     c = as_column(col)
-    hours = F.regexp_extract(c, TIME_PATTERN, 1).try_cast("int")
-    minutes = F.regexp_extract(c, TIME_PATTERN, 2).try_cast("int")
-    seconds_text = F.regexp_extract(c, TIME_PATTERN, 3)
-    seconds = F.when(seconds_text == "", F.lit(0)).otherwise(seconds_text.try_cast("int"))
-    valid = c.rlike(TIME_PATTERN) & (hours <= 23) & (minutes <= 59) & (seconds <= 59)
-    return F.when(valid, F.format_string("%02d:%02d:%02d", hours, minutes, seconds))
+
+    def field(i: int) -> Column:
+        return F.lpad(F.split_part(c, F.lit(":"), F.lit(i)), 2, "0")
+
+    seconds = F.when(F.split_part(c, F.lit(":"), F.lit(3)) == "", F.lit("00")).otherwise(field(3))
+    return F.when(c.rlike(TIME_PATTERN), F.concat_ws(":", field(1), field(2), seconds))
 
 
 def minute_of_day(hhmmss: Column | str) -> Column:

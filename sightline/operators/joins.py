@@ -8,10 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A dimension at or below this many rows is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 100_000
-
-
 def lookup_enrich(
     df: DataFrame,
     dim: DataFrame,
@@ -19,21 +15,18 @@ def lookup_enrich(
     dim_key: str,
     dim_value: str,
     out: str,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left equi-lookup: add ``out`` = ``dim_value`` where ``df.key == dim.dim_key``.
 
     A miss (or a NULL key) keeps the row with ``out`` NULL. The dimension must
-    hold each key once. Its row count is checked with a bounded job first: if
-    it is small it is broadcast, so the fact side is never shuffled on a
-    possibly skewed key; otherwise the join is left to the planner (sort-merge
-    with adaptive skew handling).
+    hold each key once. No broadcast is forced: the planner broadcasts the
+    dimension when its estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` (a small lookup table always is),
+    so the fact side is never shuffled on a possibly skewed key, and falls
+    back to a shuffle join, with adaptive skew handling, when it is not.
     """
     probe = "__lookup_key"
     small = dim.select(F.col(dim_key).alias(probe), F.col(dim_value).alias(out))
-    n = dim.limit(max_broadcast_rows + 1).count()
-    if n <= max_broadcast_rows:
-        small = F.broadcast(small)
     return df.join(small, df[key] == small[probe], "left").drop(probe)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sightline.functions.dates import month_name, parse_survey_date, season
 from sightline.functions.text import strip_text
 from sightline.functions.times import duration_minutes, parse_time_of_day
-from sightline.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_enrich
+from sightline.operators.joins import lookup_enrich
 from sightline.operators.projections import cast_flags, fill_category
 from sightline.operators.sets import drop_exact_duplicates
 from sightline.plans.consolidate import CONSOLIDATED_SIGHTINGS_SQL
@@ -36,12 +36,9 @@ def drop_repeated_rows(raw: DataFrame) -> DataFrame:
     return drop_exact_duplicates(raw, ignore=PROVENANCE_COLUMNS)
 
 
-def add_unit_names(df: DataFrame, park_units: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def add_unit_names(df: DataFrame, park_units: DataFrame) -> DataFrame:
     """``Admin_Unit_Name`` for codes equal to a park unit code exactly, else NULL."""
-    return lookup_enrich(
-        df, park_units, "Admin_Unit_Code", "unit_code", "unit_name", "Admin_Unit_Name",
-        max_broadcast_rows=max_broadcast_rows,
-    )
+    return lookup_enrich(df, park_units, "Admin_Unit_Code", "unit_code", "unit_name", "Admin_Unit_Name")
 
 
 def derive_fields(df: DataFrame) -> DataFrame:
@@ -66,12 +63,10 @@ def derive_fields(df: DataFrame) -> DataFrame:
     return cast_flags(df, FLAG_COLUMNS)
 
 
-def clean_observations(
-    raw: DataFrame, park_units: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def clean_observations(raw: DataFrame, park_units: DataFrame) -> DataFrame:
     """Cleaned observations from the consolidated raw table, in the cleaned column order."""
     distinct_rows = drop_repeated_rows(raw)
-    named = add_unit_names(distinct_rows, park_units, max_broadcast_rows)
+    named = add_unit_names(distinct_rows, park_units)
     return derive_fields(named).select(*CLEAN_COLUMNS)
 
 
