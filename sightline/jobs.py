@@ -300,3 +300,15 @@ def approx_unit_species_richness(spark: SparkSession, source_dir: str) -> DataFr
 
 def approx_habitat_diversity(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.approx_habitat_diversity(cleaned_observations(spark, source_dir))
+
+
+def duration_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.duration_summary(cleaned_observations(spark, source_dir))
+
+
+def year_date_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.year_date_mismatch(cleaned_observations(spark, source_dir))
+
+
+def species_first_seen(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.species_first_seen(cleaned_observations(spark, source_dir))

@@ -92,3 +92,64 @@ def approx_habitat_diversity(obs: DataFrame, rsd: float = APPROX_RSD) -> DataFra
         F.approx_count_distinct("Admin_Unit_Code", rsd).cast("double").alias("units_estimate"),
         F.approx_count_distinct("Observer", rsd).cast("double").alias("observers_estimate"),
     ).orderBy(LT)
+
+
+def duration_summary(obs: DataFrame) -> DataFrame:
+    """Per habitat: rows with and without a count duration, and the duration's mean and range in minutes."""
+    d = F.col("Observation_Duration_Min")
+    return obs.groupBy(LT).agg(
+        F.count(d).alias("timed_rows"),
+        F.count_if(d.isNull()).alias("untimed_rows"),
+        F.avg(d).alias("avg_duration"),
+        F.min(d).alias("min_duration"),
+        F.max(d).alias("max_duration"),
+    ).orderBy(LT)
+
+
+DURATION_SUMMARY_SQL = over_cleaned("""
+SELECT Location_Type, COUNT(Observation_Duration_Min) AS timed_rows,
+       COUNT(*) FILTER (WHERE Observation_Duration_Min IS NULL) AS untimed_rows,
+       AVG(Observation_Duration_Min) AS avg_duration, MIN(Observation_Duration_Min) AS min_duration,
+       MAX(Observation_Duration_Min) AS max_duration
+FROM cleaned_observations GROUP BY Location_Type
+""")
+
+
+def year_date_mismatch(obs: DataFrame) -> DataFrame:
+    """Per habitat and typed survey year: rows, rows whose parsed date falls in another year, rows without a date.
+
+    The typed year and the date are recorded separately; a disagreement marks
+    a late or misfiled row worth a look before year-by-year comparisons.
+    """
+    differs = F.col("Date").isNotNull() & F.col("Year").isNotNull() & (F.year("Date") != F.col("Year"))
+    return obs.groupBy(LT, "Year").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.count_if(differs).alias("date_year_differs"),
+        F.count_if(F.col("Date").isNull()).alias("unparsed_dates"),
+    ).orderBy(LT, "Year")
+
+
+YEAR_DATE_MISMATCH_SQL = over_cleaned("""
+SELECT Location_Type, Year, COUNT(*) AS observations,
+       COUNT(*) FILTER (WHERE Date IS NOT NULL AND Year IS NOT NULL AND year(Date) <> Year) AS date_year_differs,
+       COUNT(*) FILTER (WHERE Date IS NULL) AS unparsed_dates
+FROM cleaned_observations GROUP BY Location_Type, Year
+""")
+
+
+def species_first_seen(obs: DataFrame) -> DataFrame:
+    """Per habitat and species: first and last dated sighting and the number of calendar years seen."""
+    dated = obs.filter(F.col("Scientific_Name").isNotNull() & F.col("Date").isNotNull())
+    return dated.groupBy(LT, "Scientific_Name").agg(
+        F.min("Date").alias("first_date"),
+        F.max("Date").alias("last_date"),
+        F.count_distinct(F.year("Date")).alias("years_seen"),
+    ).orderBy(LT, "first_date", "Scientific_Name")
+
+
+SPECIES_FIRST_SEEN_SQL = over_cleaned("""
+SELECT Location_Type, Scientific_Name, MIN(Date) AS first_date, MAX(Date) AS last_date,
+       COUNT(DISTINCT year(Date)) AS years_seen
+FROM cleaned_observations WHERE Scientific_Name IS NOT NULL AND Date IS NOT NULL
+GROUP BY Location_Type, Scientific_Name
+""")
