@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.plans import analyses, charts, explore, profiles, quality
-from sightline.plans.cleaning import clean_observations, drop_repeated_rows
+from sightline.plans.cleaning import clean_observations, cleaned_values, drop_repeated_rows
 from sightline.plans.consolidate import consolidate
 from sightline.sources import tables
 
@@ -33,6 +33,12 @@ def cleaned_observations(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_observations(raw, tables.read_park_units(spark, source_dir))
 
 
+def _cleaned_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned rows before repeats are dropped: for set-valued analyses only."""
+    raw = consolidated_sightings(spark, source_dir)
+    return cleaned_values(raw, tables.read_park_units(spark, source_dir))
+
+
 # -- the survey analyses --------------------------------------------------------
 
 
@@ -167,7 +173,7 @@ def _selected(spark: SparkSession, source_dir: str, selection: explore.Selection
 
 
 def dash_filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.dash_filter_options(cleaned_observations(spark, source_dir))
+    return explore.dash_filter_options(_cleaned_values(spark, source_dir))
 
 
 def dash_filtered_rows(
@@ -225,7 +231,8 @@ def dash_unit_counts(
 def dash_plot_diversity(
     spark: SparkSession, source_dir: str, selection: explore.Selection = explore.DEFAULT_SELECTION
 ) -> DataFrame:
-    return explore.dash_plot_diversity(_selected(spark, source_dir, selection))
+    rows = explore.dash_filtered_rows(_cleaned_values(spark, source_dir), selection)
+    return explore.dash_plot_diversity(rows)
 
 
 def dash_weather_histograms(
@@ -268,7 +275,7 @@ def missing_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def survey_window(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.survey_window(cleaned_observations(spark, source_dir))
+    return quality.survey_window(_cleaned_values(spark, source_dir))
 
 
 def unit_lookup_misses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -311,4 +318,4 @@ def year_date_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def species_first_seen(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiles.species_first_seen(cleaned_observations(spark, source_dir))
+    return profiles.species_first_seen(_cleaned_values(spark, source_dir))

@@ -51,6 +51,34 @@ def crosstab(
     return df.groupBy(row).agg(*[F.count_if(F.col(column) == F.lit(v)).alias(v) for v in values])
 
 
+def crosstab_over_domain(
+    df: DataFrame, row: str, labels: Sequence[str], column: str, values: Sequence[str]
+) -> DataFrame:
+    """Cross-tab with exactly one row per listed label, in list order.
+
+    Cells of a label that has rows count them (0 where only another column
+    value has rows); a label with no rows at all is NULL in every cell. The
+    domain is stacked onto the data as marker rows that are never counted, so
+    one aggregate produces every label without a join.
+    """
+    real = "__real"
+    observed = df.filter(F.col(row).isin(list(labels))).select(
+        F.col(row), F.col(column).cast("string").alias(column), F.lit(True).alias(real)
+    )
+    schema = f"`{row}` {df.schema[row].dataType.simpleString()}"
+    domain = df.sparkSession.createDataFrame([(v,) for v in labels], schema).select(
+        F.col(row), F.lit(None).cast("string").alias(column), F.lit(False).alias(real)
+    )
+    counts = observed.unionByName(domain).groupBy(row).agg(
+        F.count_if(F.col(real)).alias("__rows"),
+        *[F.count_if(F.col(real) & (F.col(column) == F.lit(v))).alias(v) for v in values],
+    )
+    position = F.array_position(F.array(*[F.lit(v) for v in labels]), F.col(row))
+    return counts.orderBy(position).select(
+        row, *[F.when(F.col("__rows") > 0, F.col(v)).alias(v) for v in values]
+    )
+
+
 def value_counts(df: DataFrame, col: str, name: str = "count") -> DataFrame:
     """Frequency of each non-NULL value."""
     return df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(name))
@@ -74,6 +102,29 @@ def histogram(
     )
 
 
+def histograms(
+    df: DataFrame, widths: Mapping[str, float], by: Sequence[str], origin: float = 0.0, name: str = "count"
+) -> DataFrame:
+    """Equal-width histograms of several columns in one pass: ``(measure, *by, bin_lo, bin_hi, count)``.
+
+    The measures are unpivoted into one value column, so the input is read
+    and aggregated once whatever the number of measures.
+    """
+    measures = list(widths)
+    long = df.select(*by, *measures).unpivot(list(by), measures, "measure", "__value")
+    width = F.lit(None).cast("double")
+    for m in reversed(measures):
+        width = F.when(F.col("measure") == F.lit(m), F.lit(float(widths[m]))).otherwise(width)
+    lo = (F.floor((F.col("__value") - F.lit(origin)) / width) * width + F.lit(origin)).cast("double")
+    return (
+        long.filter(F.col("__value").isNotNull())
+        .groupBy("measure", *by, lo.alias("bin_lo"))
+        .agg(F.count(F.lit(1)).alias(name))
+        .withColumn("bin_hi", F.col("bin_lo") + width)
+        .select("measure", *by, "bin_lo", "bin_hi", name)
+    )
+
+
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
     """Sorted distinct non-NULL values of a column."""
     return df.select(col).dropna().distinct().orderBy(col)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,11 +46,19 @@ def align_to_domain(
     """Keep only the listed labels, in list order.
 
     An absent label gives a row of NULLs in the other columns unless
-    ``drop_absent``. ``df`` must be small (an aggregate), since it is joined to
-    a literal domain.
+    ``drop_absent``. Meant for small (aggregated) frames: the domain is
+    stacked onto the rows as marker rows, and a marker survives only where
+    its label has no real row, so no join is needed.
     """
     position = "__position"
-    domain = domain_frame(df.sparkSession, col, labels, position)
-    how = "inner" if drop_absent else "left"
-    joined = domain.join(df, col, how)
-    return joined.orderBy(position).select(col, *[c for c in df.columns if c != col])
+    real = "__real"
+    kept = df.filter(F.col(col).isin(list(labels))).withColumn(real, F.lit(True))
+    if not drop_absent:
+        domain = domain_frame(df.sparkSession, col, labels, position).select(
+            F.col(col).cast(df.schema[col].dataType), F.lit(False).alias(real)
+        )
+        kept = kept.unionByName(domain, allowMissingColumns=True)
+        has_rows = F.max(F.col(real).cast("int")).over(Window.partitionBy(col))
+        kept = kept.withColumn("__has_rows", has_rows).filter(F.col(real) | (F.col("__has_rows") == 0))
+    order = F.array_position(F.array(*[F.lit(v) for v in labels]), F.col(col))
+    return kept.orderBy(order).select(*df.columns)

@@ -70,6 +70,19 @@ def clean_observations(raw: DataFrame, park_units: DataFrame) -> DataFrame:
     return derive_fields(named).select(*CLEAN_COLUMNS)
 
 
+def cleaned_values(raw: DataFrame, park_units: DataFrame) -> DataFrame:
+    """The cleaned rows with repeats still in, for analyses that only read sets of values.
+
+    Dropping repeats removes copies, never values, and every cleaning step is
+    row by row. So distinct values, distinct counts, minima and maxima over
+    these rows equal those over the cleaned table, without the whole-row
+    shuffle; only narrow columns reach the analysis's own aggregate. Anything
+    that counts rows must use :func:`clean_observations`.
+    """
+    named = add_unit_names(raw.drop(*PROVENANCE_COLUMNS), park_units)
+    return derive_fields(named).select(*CLEAN_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the cleaned observations, over views named
 # forest_sightings, grassland_sightings and park_units. Each analysis's

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.dates import calendar_day
 from sightline.functions.measures import percent
-from sightline.operators.aggregations import count_by, distinct_count, histogram
+from sightline.operators.aggregations import count_by, distinct_count, histograms
 from sightline.operators.filters import membership
 from sightline.operators.ranking import order_by_category, top_k
 from sightline.plans.cleaning import over_cleaned
@@ -188,16 +188,7 @@ ORDER BY unique_species DESC, Plot_Name ASC, Location_Type ASC NULLS LAST LIMIT
 
 def dash_weather_histograms(rows: DataFrame, widths: dict[str, float] = HISTOGRAM_WIDTHS) -> DataFrame:
     """Equal-width, left-closed bin counts of each measure per habitat, bins aligned on 0."""
-    parts = [
-        histogram(rows.filter(F.col(LT).isNotNull()), m, [LT], w).select(
-            F.lit(m).alias("measure"), LT, "bin_lo", "bin_hi", "count"
-        )
-        for m, w in widths.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("measure", LT, "bin_lo")
+    return histograms(rows.filter(F.col(LT).isNotNull()), widths, [LT]).orderBy("measure", LT, "bin_lo")
 
 
 DASH_WEATHER_HISTOGRAMS_SQL = _over_selected("""

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sightline.functions.dates import month_name, parse_survey_date, season
 from sightline.functions.times import parse_time_of_day
-from sightline.operators.joins import align_to_domain
 from sightline.plans.cleaning import (
     CLEANED_OBSERVATIONS_SQL,
     PROVENANCE_COLUMNS,
@@ -88,17 +87,24 @@ SELECT
 
 
 def duplicates_by_source(raw: DataFrame, habitats: list[str] = HABITATS) -> DataFrame:
-    """Per habitat: raw rows, repeated rows removed and cleaned rows; every habitat listed."""
-    per = repeat_groups(raw).groupBy(LT).agg(
-        F.sum("__copies").cast("long").alias("raw_rows"), F.count(F.lit(1)).alias("cleaned_rows")
+    """Per habitat: raw rows, repeated rows removed and cleaned rows; every listed habitat has a row.
+
+    The habitat list is stacked onto the distinct-row groups as uncounted
+    marker rows, so a habitat without rows gets zeros from the same aggregate.
+    """
+    groups = repeat_groups(raw).select(LT, "__copies", F.lit(True).alias("__real"))
+    markers = raw.sparkSession.createDataFrame([(h,) for h in habitats], f"{LT} string").select(
+        LT, F.lit(0).cast("long").alias("__copies"), F.lit(False).alias("__real")
     )
-    aligned = align_to_domain(per, LT, habitats, drop_absent=False).fillna(0, ["raw_rows", "cleaned_rows"])
-    return aligned.select(
+    per = groups.unionByName(markers).groupBy(LT).agg(
+        F.sum("__copies").cast("long").alias("raw_rows"), F.count_if(F.col("__real")).alias("cleaned_rows")
+    )
+    return per.select(
         LT,
         "raw_rows",
         (F.col("raw_rows") - F.col("cleaned_rows")).alias("duplicates_removed"),
         "cleaned_rows",
-    )
+    ).orderBy(LT)
 
 
 DUPLICATES_BY_SOURCE_SQL = f"""
