@@ -17,9 +17,9 @@ def strip_text(col: Column | str, characters: str = STRIP_CHARACTERS) -> Column:
     character is one to remove.
     """
     c = as_column(col).cast("string")
-    chars = list(characters)
-    at_edge = F.substring(c, 1, 1).isin(chars) | F.substring(c, -1, 1).isin(chars)
-    return F.when(at_edge, F.trim(c, F.lit(characters))).otherwise(c)
+    chars = F.lit(characters)
+    at_edge = (F.instr(chars, F.substring(c, 1, 1)) > 0) | (F.instr(chars, F.substring(c, -1, 1)) > 0)
+    return F.when(at_edge, F.trim(c, chars)).otherwise(c)
 
 
 def label_with_initial(name: Column | str, group: Column | str) -> Column:

@@ -9,6 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def alias_value(columns: Iterable[str], target: str, aliases: Sequence[str]) -> F.Column:
+    """The value of ``target`` from whichever alias columns exist: first non-NULL in alias order."""
+    present = [a for a in aliases if a in set(columns)]
+    if not present:
+        return F.col(target) if target in set(columns) else F.lit(None)
+    return F.coalesce(*[F.col(a) for a in present]) if len(present) > 1 else F.col(present[0])
+
+
+def nan_as_null(col: str) -> F.Column:
+    """The column with floating-point NaN read as NULL."""
+    return F.nanvl(F.col(col), F.lit(None).cast("double"))
+
+
 def tag_source(df: DataFrame, tags: Mapping[str, object]) -> DataFrame:
     """Set constant columns, overwriting whatever the input held (e.g. the habitat)."""
     return df.withColumns({name: F.lit(value) for name, value in tags.items()})
@@ -44,9 +57,7 @@ def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def nan_to_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Treat floating-point NaN as missing: NaN becomes NULL."""
-    return df.withColumns(
-        {c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in cols if c in df.columns}
-    )
+    return df.withColumns({c: nan_as_null(c) for c in cols if c in df.columns})
 
 
 def fill_category(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:

@@ -16,7 +16,6 @@ from sightline.functions.dates import month_name, parse_survey_date, season
 from sightline.functions.text import strip_text
 from sightline.functions.times import duration_minutes, parse_time_of_day
 from sightline.operators.joins import lookup_enrich
-from sightline.operators.projections import cast_flags, fill_category
 from sightline.operators.sets import drop_exact_duplicates
 from sightline.plans.consolidate import CONSOLIDATED_SIGHTINGS_SQL
 from sightline.schema import (
@@ -42,25 +41,37 @@ def add_unit_names(df: DataFrame, park_units: DataFrame) -> DataFrame:
 
 
 def derive_fields(df: DataFrame) -> DataFrame:
-    """Parse dates and times, derive calendar parts and the duration, trim and fill text."""
-    df = df.withColumns(
-        {
-            "Date": parse_survey_date("Date"),
-            "Start_Time": parse_time_of_day("Start_Time"),
-            "End_Time": parse_time_of_day("End_Time"),
-        }
-    )
-    df = df.withColumns(
-        {
-            "Month": F.month("Date"),
-            "Month_Name": month_name("Date"),
-            "Observation_Duration_Min": duration_minutes("Start_Time", "End_Time"),
-        }
-    )
-    df = df.withColumn("Season", season("Month"))
-    df = df.withColumns({c: strip_text(c) for c in STRIPPED_TEXT_COLUMNS if c in df.columns})
-    df = fill_category(df, FILLED_COLUMNS, NOT_RECORDED)
-    return cast_flags(df, FLAG_COLUMNS)
+    """Parse dates and times, derive calendar parts and the duration, trim and fill text.
+
+    Two projections: the first parses and trims each raw value once, the
+    second derives month, month name, season and duration from the parsed
+    values. Missing ``Sex`` and ``Distance`` are filled after trimming, so a
+    blank value stays an empty string.
+    """
+    present = set(df.columns)
+    parsed = {
+        "Date": parse_survey_date("Date"),
+        "Start_Time": parse_time_of_day("Start_Time"),
+        "End_Time": parse_time_of_day("End_Time"),
+    }
+    for c in STRIPPED_TEXT_COLUMNS:
+        if c in present:
+            parsed[c] = strip_text(c)
+    for c in FILLED_COLUMNS:
+        if c in present:
+            parsed[c] = F.coalesce(parsed.get(c, F.col(c)), F.lit(NOT_RECORDED))
+    for c in FLAG_COLUMNS:
+        if c in present:
+            parsed[c] = F.col(c).cast("boolean")
+    first = df.select(*[parsed[c].alias(c) if c in parsed else F.col(c) for c in df.columns])
+    month = F.month("Date")
+    derived = {
+        "Month": month,
+        "Month_Name": month_name("Date"),
+        "Season": season(month),
+        "Observation_Duration_Min": duration_minutes("Start_Time", "End_Time"),
+    }
+    return first.select(*first.columns, *[e.alias(n) for n, e in derived.items()])
 
 
 def clean_observations(raw: DataFrame, park_units: DataFrame) -> DataFrame:

@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sightline.operators.projections import (
-    conform_to_schema,
-    merge_alias_columns,
-    nan_to_null,
-    tag_source,
-)
+from pyspark.sql import functions as F
+
+from sightline.operators.projections import alias_value, nan_as_null
 from sightline.operators.sets import union_sources
 from sightline.schema import RAW_SCHEMA
 
@@ -19,16 +16,28 @@ MEASURES = ["Temperature", "Humidity"]
 
 
 def standardize_habitat(df: DataFrame, habitat: str) -> DataFrame:
-    """One habitat's sightings in the common raw schema.
+    """One habitat's sightings in the common raw schema, as a single projection.
 
     The habitat tag overwrites whatever ``Location_Type`` was typed, the taxon
-    code columns fold into ``Taxon_Code``, columns the habitat lacks become
-    NULL, and NaN measures become NULL. Everything else keeps its raw value.
+    code columns fold into ``Taxon_Code`` (first non-NULL, forest name first),
+    columns the habitat lacks become NULL, and NaN measures become NULL.
+    Everything else keeps its raw value.
     """
-    df = tag_source(df, {"Location_Type": habitat})
-    df = merge_alias_columns(df, "Taxon_Code", TAXON_ALIASES)
-    df = nan_to_null(df, MEASURES)
-    return conform_to_schema(df, RAW_SCHEMA)
+    present = set(df.columns)
+    exprs = []
+    for f in RAW_SCHEMA.fields:
+        if f.name == "Location_Type":
+            e = F.lit(habitat)
+        elif f.name == "Taxon_Code":
+            e = alias_value(present, "Taxon_Code", TAXON_ALIASES)
+        elif f.name in MEASURES and f.name in present:
+            e = nan_as_null(f.name)
+        elif f.name in present:
+            e = F.col(f.name)
+        else:
+            e = F.lit(None)
+        exprs.append(e.cast(f.dataType).alias(f.name))
+    return df.select(*exprs)
 
 
 def consolidate(sources: dict[str, DataFrame]) -> DataFrame:
