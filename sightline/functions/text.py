@@ -12,14 +12,11 @@ from sightline.schema import STRIP_CHARACTERS
 def strip_text(col: Column | str, characters: str = STRIP_CHARACTERS) -> Column:
     """Remove leading and trailing white space, keeping case and inner spaces.
 
-    A value of only white space becomes the empty string, not NULL. Most
-    values need no change, so the trim runs only when the first or last
-    character is one to remove.
+    A value of only white space becomes the empty string, not NULL. One
+    ``btrim`` per value keeps the generated code of a wide cleaning projection
+    small enough for the JIT compiler.
     """
-    c = as_column(col).cast("string")
-    chars = F.lit(characters)
-    at_edge = (F.instr(chars, F.substring(c, 1, 1)) > 0) | (F.instr(chars, F.substring(c, -1, 1)) > 0)
-    return F.when(at_edge, F.trim(c, chars)).otherwise(c)
+    return F.btrim(as_column(col).cast("string"), F.lit(characters))
 
 
 def label_with_initial(name: Column | str, group: Column | str) -> Column:
