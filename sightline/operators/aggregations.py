@@ -65,9 +65,10 @@ def crosstab_over_domain(
     observed = df.filter(F.col(row).isin(list(labels))).select(
         F.col(row), F.col(column).cast("string").alias(column), F.lit(True).alias(real)
     )
-    schema = f"`{row}` {df.schema[row].dataType.simpleString()}"
-    domain = df.sparkSession.createDataFrame([(v,) for v in labels], schema).select(
-        F.col(row), F.lit(None).cast("string").alias(column), F.lit(False).alias(real)
+    domain = df.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(v).cast(df.schema[row].dataType) for v in labels])).alias(row),
+        F.lit(None).cast("string").alias(column),
+        F.lit(False).alias(real),
     )
     counts = observed.unionByName(domain).groupBy(row).agg(
         F.count_if(F.col(real)).alias("__rows"),

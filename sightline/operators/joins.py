@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 def lookup_enrich(
     df: DataFrame,
@@ -33,11 +32,11 @@ def lookup_enrich(
 def domain_frame(
     spark: SparkSession, col: str, labels: Sequence[str], position: str = "__position"
 ) -> DataFrame:
-    """A small ``(label, position)`` frame listing an ordered category domain."""
-    schema = T.StructType(
-        [T.StructField(col, T.StringType(), False), T.StructField(position, T.IntegerType(), False)]
+    """A small ``(label, position)`` frame listing an ordered category domain, built in the JVM."""
+    pairs = F.array(
+        *[F.struct(F.lit(v).alias(col), F.lit(i).alias(position)) for i, v in enumerate(labels)]
     )
-    return spark.createDataFrame([(label, i) for i, label in enumerate(labels)], schema)
+    return spark.range(1).select(F.inline(pairs))
 
 
 def align_to_domain(

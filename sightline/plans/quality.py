@@ -93,8 +93,10 @@ def duplicates_by_source(raw: DataFrame, habitats: list[str] = HABITATS) -> Data
     marker rows, so a habitat without rows gets zeros from the same aggregate.
     """
     groups = repeat_groups(raw).select(LT, "__copies", F.lit(True).alias("__real"))
-    markers = raw.sparkSession.createDataFrame([(h,) for h in habitats], f"{LT} string").select(
-        LT, F.lit(0).cast("long").alias("__copies"), F.lit(False).alias("__real")
+    markers = raw.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(h) for h in habitats])).alias(LT),
+        F.lit(0).cast("long").alias("__copies"),
+        F.lit(False).alias("__real"),
     )
     per = groups.unionByName(markers).groupBy(LT).agg(
         F.sum("__copies").cast("long").alias("raw_rows"), F.count_if(F.col("__real")).alias("cleaned_rows")

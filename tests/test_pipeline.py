@@ -70,6 +70,17 @@ def test_export_filtered_observations_round_trip(spark, scratch):
     assert back.exceptAll(want).count() == 0
 
 
+def test_suites_match_reference_sql(spark, scratch):
+    from compare import assert_same_bag, duckdb_result
+
+    src = data_dir("sf0.01")
+    assert_same_bag(pipeline.eda_query_suite(spark, src, os.path.join(scratch, "s1")),
+                    duckdb_result(src, pipeline.EDA_QUERY_SUITE_SQL))
+    assert_same_bag(pipeline.chart_dataset_export(spark, src, os.path.join(scratch, "s2")),
+                    duckdb_result(src, pipeline.CHART_DATASET_EXPORT_SQL))
+    assert_same_bag(pipeline.sql_over_observations(spark, src), duckdb_result(src, pipeline.DEFAULT_SQL_REFERENCE))
+
+
 def test_sql_over_observations(spark):
     src = data_dir("sf0.001")
     got = pipeline.sql_over_observations(spark, src, "SELECT COUNT(*) AS n FROM bird_observations").collect()[0].n
