@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def union_sources(frames: Sequence[DataFrame]) -> DataFrame:
@@ -21,23 +20,14 @@ def drop_exact_duplicates(df: DataFrame, ignore: Sequence[str] = ()) -> DataFram
     """Keep one row of each group of rows equal in every column but ``ignore``.
 
     NULL equals NULL. The ignored columns are dropped, since no single value
-    of them would represent the group.
-
-    In a batch plan the rows are first hash-partitioned on the exact-valued
-    (non floating-point) columns. That exchange already satisfies the
-    de-duplication's clustering, so it is the only shuffle, and the whole
-    aggregation runs after it across all reducers instead of as a map-side
-    partial aggregate: with few repeats a map-side pass over every distinct
-    row saves almost nothing, and it would run with only as many tasks as the
-    input has splits. Floating-point columns stay out of the partitioning
-    because grouping normalises -0.0 and 0.0; equal rows still meet in one
-    partition. Streaming de-duplication keeps its own state partitioning.
+    of them would represent the group. Planned as a partial aggregate in each
+    map task, one shuffle on the whole row, and a final aggregate: copies are
+    collapsed before they move, so even a group of identical rows holding a
+    large share of the data sends one row per map task to its reducer. In a
+    stream the same operation keeps the distinct rows seen so far as state.
     """
     kept = df.drop(*ignore)
-    if kept.isStreaming:
-        return kept.dropDuplicates()
-    exact = [f.name for f in kept.schema.fields if not isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    return kept.repartition(*exact).distinct()
+    return kept.dropDuplicates() if kept.isStreaming else kept.distinct()
 
 
 def duplicate_count(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:

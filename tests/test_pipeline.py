@@ -107,7 +107,8 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, scratch):
     src = data_dir("sf0.001")
     plan = jobs.diversity_by_habitat(spark, src)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "BroadcastHashJoin" in plan
-    assert plan.count("Exchange hashpartitioning(Admin_Unit_Sheet") == 1
+    dedup = [line for line in plan.split("\n") if "HashAggregate" in line and "functions=[]" in line]
+    assert len(dedup) == 2, "the whole-row de-duplication is a partial and a final aggregate"
     stored = pipeline.run_cleaning_job(spark, src, os.path.join(scratch, "pushdown"), csv_copy=False)
     sel = explore.Selection(habitats=("Forest",), seasons=("Summer",))
     scan = explore.dash_filtered_rows(stored, sel)._jdf.queryExecution().executedPlan().toString()
