@@ -54,3 +54,24 @@ def test_lookup_keeps_misses(spark):
     dim = spark.createDataFrame([("A", "Alpha")], "c string, name string")
     got = {r.code: r.label for r in lookup_enrich(facts, dim, "code", "c", "name", "label").collect()}
     assert got == {"A": "Alpha", "B": None, None: None}
+
+
+def test_summaries_counts_and_formats(spark):
+    from sightline.functions import format_count, format_percent, round_measure
+    from sightline.operators.aggregations import distinct_values, numeric_summary, range_violations, value_counts
+    from sightline.operators.sets import duplicate_count
+
+    df = spark.createDataFrame(
+        [("F", 1.25, "x"), ("F", 3.0, "x"), ("G", None, None), ("G", 150.0, "y"), ("G", 150.0, "y")],
+        "h string, v double, k string",
+    )
+    summary = {r.h: tuple(r)[1:] for r in numeric_summary(df, ["h"], ["v"]).collect()}
+    assert summary == {"F": (2.125, 1.25, 3.0), "G": (150.0, 150.0, 150.0)}
+    assert {r.k: r["count"] for r in value_counts(df, "k").collect()} == {"x": 2, "y": 2}
+    assert [r.k for r in distinct_values(df, "k").collect()] == ["x", "y"]
+    assert tuple(range_violations(df, {"v": (0.0, 100.0)}).collect()[0]) == (2,)
+    assert tuple(duplicate_count(df).collect()[0]) == (5, 4, 1)
+    row = spark.range(1).select(
+        format_count(F.lit(15372)), format_percent(F.lit(12.34)), round_measure(F.lit(2.25))
+    ).collect()[0]
+    assert tuple(row) == ("15,372", "12.3%", 2.3)
