@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from builders import forest, grassland, park_units
+from builders import forest, park_units
 from conftest import data_dir
 from sightline import jobs
 from sightline.plans import analyses, charts, explore, pipeline, profiles
