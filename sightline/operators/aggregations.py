@@ -30,6 +30,21 @@ def conditional_count(cond: Column) -> Column:
     return F.count_if(cond)
 
 
+def conditional_distinct(col: str, cond: Column) -> Column:
+    """Exact number of distinct non-NULL values of ``col`` among rows where ``cond`` is true."""
+    return F.count_distinct(F.when(cond, F.col(col)))
+
+
+def flag_percentages(df: DataFrame, keys: Sequence[str], flags: Sequence[str], suffix: str = "_pct") -> DataFrame:
+    """Per group, 100 times the true share of each boolean flag among rows where it is known.
+
+    NULL flags are in neither part; a group with no known value gets NULL.
+    """
+    return df.groupBy(*keys).agg(
+        *[percent(F.count_if(F.col(f)), F.count(F.col(f))).alias(f"{f}{suffix}") for f in flags]
+    )
+
+
 def numeric_summary(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Mean, minimum and maximum of each column, ignoring NULL."""
     aggs = []

@@ -15,8 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.dates import calendar_day
-from sightline.functions.measures import percent
-from sightline.operators.aggregations import count_by, distinct_count, histograms
+from sightline.operators.aggregations import (
+    conditional_distinct,
+    count_by,
+    distinct_count,
+    flag_percentages,
+    histograms,
+)
 from sightline.operators.filters import membership
 from sightline.operators.ranking import order_by_category, top_k
 from sightline.plans.cleaning import over_cleaned
@@ -87,7 +92,7 @@ def dash_kpis(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_observations"),
         distinct_count("Scientific_Name").alias("unique_species"),
         distinct_count("Admin_Unit_Code").alias("admin_units"),
-        F.count_distinct(F.when(F.col("PIF_Watchlist_Status"), F.col("Common_Name"))).alias("watchlist_species"),
+        conditional_distinct("Common_Name", F.col("PIF_Watchlist_Status")).alias("watchlist_species"),
     )
 
 
@@ -224,13 +229,9 @@ GROUP BY Common_Name, Location_Type
 
 def dash_conservation_pct(rows: DataFrame) -> DataFrame:
     """Per habitat, percent of flagged rows among rows whose flag is known; unrounded."""
-    def pct(flag: str) -> Column:
-        return percent(F.count_if(F.col(flag)), F.count(F.col(flag)))
-
-    return rows.filter(F.col(LT).isNotNull()).groupBy(LT).agg(
-        pct("PIF_Watchlist_Status").alias("watchlist_pct"),
-        pct("Regional_Stewardship_Status").alias("stewardship_pct"),
-    ).orderBy(LT)
+    flags = {"PIF_Watchlist_Status": "watchlist_pct", "Regional_Stewardship_Status": "stewardship_pct"}
+    pct = flag_percentages(rows.filter(F.col(LT).isNotNull()), [LT], list(flags))
+    return pct.select(LT, *[F.col(f"{f}_pct").alias(name) for f, name in flags.items()]).orderBy(LT)
 
 
 DASH_CONSERVATION_PCT_SQL = _over_selected("""
