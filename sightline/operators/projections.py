@@ -9,14 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def alias_value(columns: Iterable[str], target: str, aliases: Sequence[str]) -> F.Column:
-    """The value of ``target`` from whichever alias columns exist: first non-NULL in alias order."""
-    present = [a for a in aliases if a in set(columns)]
-    if not present:
-        return F.col(target) if target in set(columns) else F.lit(None)
-    return F.coalesce(*[F.col(a) for a in present]) if len(present) > 1 else F.col(present[0])
-
-
 def nan_as_null(col: str) -> F.Column:
     """The column with floating-point NaN read as NULL."""
     return F.nanvl(F.col(col), F.lit(None).cast("double"))

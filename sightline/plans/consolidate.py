@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pyspark.sql import functions as F
-
-from sightline.operators.projections import alias_value, nan_as_null
 from sightline.operators.sets import union_sources
 from sightline.schema import RAW_SCHEMA
 
@@ -21,23 +18,25 @@ def standardize_habitat(df: DataFrame, habitat: str) -> DataFrame:
     The habitat tag overwrites whatever ``Location_Type`` was typed, the taxon
     code columns fold into ``Taxon_Code`` (first non-NULL, forest name first),
     columns the habitat lacks become NULL, and NaN measures become NULL.
-    Everything else keeps its raw value.
+    Everything else keeps its raw value. The projection is written as SQL
+    expressions so it is built with one call into the JVM.
     """
     present = set(df.columns)
     exprs = []
     for f in RAW_SCHEMA.fields:
         if f.name == "Location_Type":
-            e = F.lit(habitat)
+            e = "'" + habitat.replace("'", "''") + "'"
         elif f.name == "Taxon_Code":
-            e = alias_value(present, "Taxon_Code", TAXON_ALIASES)
+            aliases = [f"`{a}`" for a in TAXON_ALIASES if a in present]
+            e = f"coalesce({', '.join(aliases)})" if aliases else "NULL"
         elif f.name in MEASURES and f.name in present:
-            e = nan_as_null(f.name)
+            e = f"nanvl(`{f.name}`, CAST(NULL AS DOUBLE))"
         elif f.name in present:
-            e = F.col(f.name)
+            e = f"`{f.name}`"
         else:
-            e = F.lit(None)
-        exprs.append(e.cast(f.dataType).alias(f.name))
-    return df.select(*exprs)
+            e = "NULL"
+        exprs.append(f"CAST({e} AS {f.dataType.simpleString()}) AS `{f.name}`")
+    return df.selectExpr(*exprs)
 
 
 def consolidate(sources: dict[str, DataFrame]) -> DataFrame:
