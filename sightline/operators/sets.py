@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,10 +24,22 @@ def drop_exact_duplicates(df: DataFrame, ignore: Sequence[str] = ()) -> DataFram
     map task, one shuffle on the whole row, and a final aggregate: copies are
     collapsed before they move, so even a group of identical rows holding a
     large share of the data sends one row per map task to its reducer. In a
-    stream the same operation keeps the distinct rows seen so far as state.
+    stream the state keeps a digest of every distinct row seen so far.
     """
     kept = df.drop(*ignore)
-    return kept.dropDuplicates() if kept.isStreaming else kept.distinct()
+    if not kept.isStreaming:
+        return kept.distinct()
+    return kept.withColumn("_digest", row_digest(kept)).dropDuplicates(["_digest"]).drop("_digest")
+
+
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row: equal for rows that are equal in every column, NULL equalling only NULL.
+
+    The row is written as JSON, which leaves NULL fields out and quotes text,
+    so neither column borders nor NULL and the empty string can be confused.
+    """
+    signless = [(F.col(c) + F.lit(0.0)).alias(c) if kind == "double" else F.col(c) for c, kind in df.dtypes]
+    return F.sha2(F.to_json(F.struct(*signless)), 256)
 
 
 def duplicate_count(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 # Settings this library is tuned for. A session built elsewhere keeps its own.
@@ -29,10 +31,12 @@ def build_session(app_name: str = "sightline", master: str | None = None, conf:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared scratch folder: ``spark.checkpoint.dir``, else the warehouse.
 
-    Both are cluster-wide settings naming storage every executor can reach;
-    nothing here falls back to a machine-local temporary folder.
+    Raises ``ValueError`` on a cluster whose warehouse is a local folder, which
+    each machine would look for on its own disk.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.sql.warehouse.dir")
+        if not re.match(r"local(\[|$)", spark.sparkContext.master) and (folder.startswith("file:") or ":/" not in folder):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     return folder.rstrip("/")

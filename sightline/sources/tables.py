@@ -33,13 +33,19 @@ def check_columns(found: list[str], schema: T.StructType, what: str) -> None:
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet with a declared schema, after checking the file's own columns.
+    """Read Parquet with a declared schema, after checking the columns of all its files.
 
     The check reads only file footers; the data is then scanned with the
     declared schema so no inference pass runs over the rows.
     """
-    check_columns(spark.read.parquet(path).columns, schema, path)
-    return spark.read.schema(schema).parquet(path)
+    check_files(spark, path, schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
+def check_files(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Fail if any Parquet file under ``path`` holds a column outside the declared schema."""
+    found = spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true").parquet(path)
+    check_columns(found.columns, schema, path)
 
 
 def read_forest(spark: SparkSession, source_dir: str) -> DataFrame:

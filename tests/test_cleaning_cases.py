@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import forest, grassland, park_units
-from sightline.operators.projections import merge_alias_columns
 from sightline.plans.cleaning import clean_observations
 from sightline.plans.consolidate import consolidate
 from sightline.plans import quality
@@ -34,10 +33,8 @@ def test_consolidation_tags_habitat_and_folds_taxon_codes(spark):
 
 
 def test_both_taxon_columns_first_non_null_wins(spark):
-    df = spark.createDataFrame([(1, 2), (None, 2), (None, None)], "NPSTaxonCode long, TaxonCode long")
-    merged = merge_alias_columns(df, "Taxon_Code", ["NPSTaxonCode", "TaxonCode"])
-    assert merged.columns == ["Taxon_Code"]
-    assert [r[0] for r in merged.collect()] == [1, 2, None]
+    rows = spark.createDataFrame([(1, 2), (None, 2), (None, None)], "NPSTaxonCode long, TaxonCode long")
+    assert [r.Taxon_Code for r in consolidate({"Forest": rows}).collect()] == [1, 2, None]
 
 
 def test_repeats_with_nulls_collapse_but_other_sheets_and_padding_stay(spark):
