@@ -69,7 +69,7 @@ def fit_languages(docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
     two, one = counts.sum(1), counts.sum((1, 2))
     none = np.full((len(langs), size), 1 / size)
     table = _probabilities(counts, _probabilities(two, _probabilities(one, none)[:, None])[:, None])
-    return langs, symbols, np.ascontiguousarray(-np.log2(table).reshape(len(langs), -1).T, np.float32)
+    return langs, symbols, np.ascontiguousarray(-np.log2(table).reshape(len(langs), size**3).T, np.float32)
 
 
 def _scorer(langs: list[str], symbols: np.ndarray, bits: np.ndarray) -> Callable:
