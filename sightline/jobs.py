@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.plans import analyses, charts, explore, profiles, quality
+from sightline.plans import analyses, charts, effort, explore, profiles, quality
 from sightline.plans.cleaning import clean_observations, cleaned_values, drop_repeated_rows
 from sightline.plans.consolidate import consolidate
 from sightline.sources import tables
@@ -319,3 +319,18 @@ def year_date_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def species_first_seen(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.species_first_seen(_cleaned_values(spark, source_dir))
+
+
+# -- effort and detection ------------------------------------------------------------
+
+
+def unit_year_effort(spark: SparkSession, source_dir: str) -> DataFrame:
+    return effort.unit_year_effort(cleaned_observations(spark, source_dir))
+
+
+def plot_visit_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return effort.plot_visit_consistency(cleaned_observations(spark, source_dir))
+
+
+def weather_effect_on_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+    return effort.weather_effect_on_detection(cleaned_observations(spark, source_dir))

@@ -32,13 +32,13 @@ def _canon(v):
         return ("ts", v.isoformat())
     if isinstance(v, dt.date):
         return ("ts", dt.datetime(v.year, v.month, v.day).isoformat())
-    return ("str", str(v))
+    return ("str", str(v) if pd.api.types.is_scalar(v) else repr(list(v)))
 
 
 def _rows(df: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in df.astype(object).itertuples(index=False, name=None):
-        out.append(tuple(_canon(None if (not isinstance(v, str) and pd.isna(v)) else v) for v in rec))
+        out.append(tuple(_canon(None if pd.api.types.is_scalar(v) and pd.isna(v) else v) for v in rec))
     return sorted(out, key=repr)
 
 
