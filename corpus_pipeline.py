@@ -24,7 +24,7 @@ LEAST_QUALITY = 0.7
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents whose estimated quality is high enough."""
     labels = spark.read.parquet(f"{source_dir.rstrip('/')}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    scored = score_quality(docs, fit_quality(docs.join(labels, "doc_id")))
+    scored = score_quality(docs, fit_quality(docs, labels))
     return scored.where(F.col("score") >= LEAST_QUALITY).select("document.*")
 
 

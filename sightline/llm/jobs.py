@@ -53,7 +53,7 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality score of every document; a quarter of the documents is held out from training."""
     docs = _table(spark, source_dir, "documents")
     labels = _table(spark, source_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = fit_quality(docs.where(~held_out("doc_id")).join(labels, "doc_id"))
+    model = fit_quality(docs, labels.where(~held_out("doc_id")))
     scored = score_quality(docs.select("doc_id", "text", "n_chars"), model).select("document.doc_id", "score")
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

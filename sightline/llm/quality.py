@@ -102,9 +102,14 @@ def _declared(docs: DataFrame) -> Column:
     return F.coalesce(*n_chars, F.length("text"), F.lit(0)).cast("long").alias("n_chars")
 
 
-def fit_quality(docs: DataFrame) -> np.ndarray:
-    """Train on ``doc_id``, ``text``, optional ``n_chars`` and ``label`` (1 good, 0 bad); rows with a null label teach nothing."""
-    sample = hashed_share(docs.where("label in (0, 1)"), "doc_id", "label", SAMPLE_DOCUMENTS)
+def fit_quality(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Train on ``docs`` (``doc_id``, ``text``, optional ``n_chars``) and ``labels`` (``doc_id``, ``label``: 1 good, 0 bad).
+
+    Other labels teach nothing. The sample is drawn from the labels, so it is
+    small enough to send to the documents, whose texts stay where they are.
+    """
+    sample = hashed_share(labels.where("label in (0, 1)").select("doc_id", "label"), "doc_id", "label", SAMPLE_DOCUMENTS)
+    sample = docs.drop("label").join(F.broadcast(sample), "doc_id")
     texts = sample.select(F.col("text").cast("binary").alias("text"), _declared(sample), F.col("label").cast("long").alias("label"))
     examples = texts.mapInArrow(_examples, "label long, features array<int>, amounts array<float>").toPandas()
     rng = np.random.default_rng(8)

@@ -162,10 +162,10 @@ def test_models_hold_on_documents_they_have_not_seen(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, label int")
     seen, truth = docs.where(~held_out("doc_id")), {r[0]: r for r in rows}
     langs = {r.doc_id: r for r in identify_languages(docs, fit_languages(seen)).collect()}
-    scores = {r.doc_id: r.score for r in score_quality(docs, fit_quality(seen)).select("document.doc_id", "score").collect()}
+    scores = {r.doc_id: r.score for r in score_quality(docs, fit_quality(docs, seen)).select("document.doc_id", "score").collect()}
     unseen = [r.doc_id for r in docs.where(held_out("doc_id")).collect() if r.doc_id < 400]
     assert np.mean([langs[i].lang == truth[i][2] for i in unseen]) > 0.97
     assert np.mean([(scores[i] >= 0.7) == truth[i][3] for i in unseen]) > 0.97
     assert [langs[i].lang for i in (400, 401, 402)] == ["und"] * 3 and all(0 <= s <= 1 for s in scores.values()) and len(scores) == 403
     nothing = docs.limit(0)
-    assert identify_languages(docs, fit_languages(nothing)).count() == 403 and score_quality(docs, fit_quality(nothing)).count() == 403
+    assert identify_languages(docs, fit_languages(nothing)).count() == 403 and score_quality(docs, fit_quality(docs, nothing)).count() == 403
