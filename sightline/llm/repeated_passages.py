@@ -12,6 +12,11 @@ bytes, so suffixes that start alike always meet in one bucket. There, a segment
 that occurred before is repeated whole; a segment new in itself is compared
 window by window with others of the same anchor, which happens only at the edges
 of repeated passages.
+
+A passage may occur in a large share of all documents. Tasks that cut the suffixes
+recognise repeats among their own rows, which then need no common bucket. Where
+many segments share an anchor, their windows are compared one by one, by a join
+that Spark can split, instead of in one task.
 """
 
 from __future__ import annotations
@@ -28,6 +33,8 @@ from sightline.llm.common import stored
 
 LEAST = 100
 GRAM = 32
+# Segments of one anchor that one task compares.
+CROWD = 10_000
 
 _BYTES = random_words(256, 4)
 
@@ -41,6 +48,16 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - span)], values[width - span :]) if width > span else values
 
 
+def _later(content: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Whether the same content stands at an earlier place among these rows."""
+    order = np.lexsort((start, doc, content))
+    new = np.append(True, content[order[1:]] != content[order[:-1]])[: len(order)]
+    head = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    later = np.zeros(len(order), bool)
+    later[order] = (doc[order] != doc[head]) | (start[order] != start[head])
+    return later
+
+
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per segment: its anchor's leading bytes and hash, its first window, and a hash of all it spans."""
     for rows, data, offsets in chunks(batches, "text"):
@@ -67,29 +84,47 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.where((last >= first) & (last < ends), last, ends)
         anchor = anchors[first]
         row = np.searchsorted(offsets, first, "right") - 1
+        content, start = hashes(first, last + LEAST), first - offsets[row]
+        doc = rows.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy()[row]
+        known = _later(content, doc, start)
+        # A known repeat gets a place of its own among the suffixes with its leading bytes.
+        group = np.where(known, mix(doc.view(np.uint64) ^ mix(start.astype(np.uint64))), grams[anchor])
         lead = np.lib.stride_tricks.sliding_window_view(data, 8)[anchor].copy().view(">i8").ravel()
         yield pa.RecordBatch.from_pydict({
             "lead": pa.array(lead.astype(np.int64)),
-            "gram": pa.array(grams[anchor].view(np.int64)),
-            "content": pa.array(hashes(first, last + LEAST).view(np.int64)),
+            "gram": pa.array(group.view(np.int64)),
+            "content": pa.array(content.view(np.int64)),
             "doc_id": rows.column("doc_id").take(pa.array(row)),
-            "start": pa.array((first - offsets[row]).astype(np.int64)),
+            "start": pa.array(start.astype(np.int64)),
             "windows": pa.array((last - first + 1).astype(np.int64)),
+            "known": pa.array(known),
         })
 
 
+def _windows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of every window in a batch of segments: its row, its place there and its hash; and a hash of each row's anchor."""
+    data, offsets = buffers(batch.column("passage"))
+    counts = np.diff(offsets) - LEAST + 1
+    row = np.repeat(np.arange(batch.num_rows), counts)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    anchors = mix(batch.column("lead").to_numpy().view(np.uint64)) + batch.column("gram").to_numpy().view(np.uint64)
+    return row, place, mix(RangeHash(data, _BYTES)(offsets[row] + place, offsets[row] + place + LEAST) ^ anchors[row]), anchors
+
+
+def _each_window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        row, place, windows, _ = _windows(batch)
+        starts = batch.column("start").to_numpy()[row] + place
+        yield pa.RecordBatch.from_pydict({"window": pa.array(windows.view(np.int64)), "doc_id": batch.column("doc_id").take(pa.array(row)), "start": pa.array(starts)})
+
+
 def _seen_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of windows that an earlier row of the same anchor holds; rows arrive sorted by anchor, then place."""
     before, group = np.zeros(0, np.uint64), None
     for batch in batches:
         if not batch.num_rows:
             continue
-        data, offsets = buffers(batch.column("passage"))
-        counts = np.diff(offsets) - LEAST + 1
-        row = np.repeat(np.arange(batch.num_rows), counts)
-        place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        anchors = mix(batch.column("lead").to_numpy().view(np.uint64)) + batch.column("gram").to_numpy().view(np.uint64)
-        windows = mix(RangeHash(data, _BYTES)(offsets[row] + place, offsets[row] + place + LEAST) ^ anchors[row])
+        row, place, windows, anchors = _windows(batch)
         seen = np.ones(len(windows), bool)
         seen[np.unique(windows, return_index=True)[1]] = False
         if group == anchors[0]:
@@ -134,20 +169,26 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     ``doc_id`` count as one document.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    suffixes = texts.mapInArrow(_suffixes, "lead long, gram long, content long, doc_id long, start long, windows long")
+    suffixes = texts.mapInArrow(_suffixes, "lead long, gram long, content long, doc_id long, start long, windows long, known boolean")
     alike = Window.partitionBy("lead", "gram")
     same = Window.partitionBy("lead", "gram", "content").orderBy("doc_id", "start")
     ranked = (
         suffixes.repartitionByRange("lead", "gram")
-        .withColumn("repeated", F.row_number().over(same) > 1)
+        .withColumn("repeated", F.col("known") | (F.rank().over(same) > 1))
         .withColumn("mixed", F.min("content").over(alike) != F.max("content").over(alike))
+        .withColumn("crowded", F.count(F.lit(1)).over(alike) > CROWD)
     )
-    marks = stored(ranked.where("repeated or mixed").drop("content", "mixed"))
+    marks = stored(ranked.where("repeated or mixed").drop("content", "mixed", "known"))
 
-    edges = marks.where("not repeated").join(texts, "doc_id")
     passage = F.expr(f"substring(text, cast(start as int) + 1, cast(windows as int) + {LEAST - 1})").alias("passage")
-    edges = edges.select("lead", "gram", "doc_id", "start", passage).repartition("lead", "gram")
-    edges = edges.sortWithinPartitions("lead", "gram", "doc_id", "start")
-    runs = marks.where("repeated").select("doc_id", "start", "windows").union(edges.mapInArrow(_seen_windows, "doc_id long, start long, windows long"))
+    edges = stored(marks.where("not repeated").join(texts, "doc_id").select("lead", "gram", "doc_id", "start", passage, "crowded"))
+    few = edges.where("not crowded").drop("crowded").repartition("lead", "gram")
+    few = few.dropDuplicates(["lead", "gram", "doc_id", "start"]).sortWithinPartitions("lead", "gram", "doc_id", "start")
+    many = stored(edges.where("crowded").mapInArrow(_each_window, "window long, doc_id long, start long"))
+    first = many.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    later = many.join(first, "window").where(F.struct("doc_id", "start") != F.col("first"))
+
+    runs = marks.where("repeated").select("doc_id", "start", "windows")
+    runs = runs.union(few.mapInArrow(_seen_windows, "doc_id long, start long, windows long")).union(later.select("doc_id", "start", F.lit(1).cast("long")))
     runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
     return texts.join(runs, "doc_id", "left").mapInArrow(_cut, "doc_id long, kept binary, removed array<struct<start: long, end: long>>")

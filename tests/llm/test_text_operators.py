@@ -13,6 +13,7 @@ import zlib
 import numpy as np
 import pytest
 
+from sightline.llm import repeated_passages
 from sightline.llm.chat_format import CONTROLS, chat_digests, chat_records, escape, format_chats, read_turns, unescape
 from sightline.llm.common import held_out
 from sightline.llm.language import fit_languages, identify_languages
@@ -60,7 +61,9 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates(_docs(spark, texts).limit(0)).count() == 0
 
 
-def test_repeated_passages_match_brute_force(spark):
+@pytest.mark.parametrize("crowd", [repeated_passages.CROWD, 1])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
     texts, seen = _texts(), set()
     found = {r.doc_id: r for r in remove_repeated_passages(_docs(spark, texts)).collect()}
     for i, text in enumerate(texts):
@@ -74,6 +77,8 @@ def test_repeated_passages_match_brute_force(spark):
         assert found[i].kept == np.frombuffer(data, np.uint8)[~gone].tobytes()
         assert sum(s.end - s.start for s in found[i].removed) == gone.sum()
     assert remove_repeated_passages(_docs(spark, texts).limit(0)).count() == 0
+    twice = remove_repeated_passages(_docs(spark, texts).union(_docs(spark, texts))).collect()
+    assert len(twice) == 2 * len(texts) and all(r == found[r.doc_id] for r in twice)
 
 
 def test_packing_holds_every_token_once(spark):
