@@ -28,7 +28,7 @@ from sightline.llm.components import connected_components
 
 SHINGLE_WORDS = 4
 SLOTS = 128
-BAND_ROWS = 6
+BAND_ROWS = 5
 # A pair at the least similarity agrees in 102 of 128 slots on average, with a deviation of 4.5.
 LEAST_AGREEING_SLOTS = 82
 # A block holds as many shingles, each document counting some more.
