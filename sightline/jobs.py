@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.plans import analyses, charts, effort, explore, profiles, quality
+from sightline.plans import analyses, charts, communities, effort, explore, profiles, quality
 from sightline.plans.cleaning import clean_observations, cleaned_values, drop_repeated_rows
 from sightline.plans.consolidate import consolidate
 from sightline.sources import tables
@@ -334,3 +334,25 @@ def plot_visit_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weather_effect_on_detection(spark: SparkSession, source_dir: str) -> DataFrame:
     return effort.weather_effect_on_detection(cleaned_observations(spark, source_dir))
+
+# -- fair comparisons ------------------------------------------------------------
+
+
+def habitat_preference(spark: SparkSession, source_dir: str) -> DataFrame:
+    return communities.habitat_preference(cleaned_observations(spark, source_dir))
+
+
+def rarefied_richness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return communities.rarefied_richness(cleaned_observations(spark, source_dir))
+
+
+def species_year_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    return communities.species_year_trends(cleaned_observations(spark, source_dir))
+
+
+def community_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return communities.community_similarity(cleaned_observations(spark, source_dir))
+
+
+def observer_adjusted_richness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return communities.observer_adjusted_richness(_cleaned_values(spark, source_dir))

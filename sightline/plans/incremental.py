@@ -26,7 +26,8 @@ LEDGER_SCHEMA = T.StructType().add("Location_Type", "string").add("Source_File",
 STORED_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("raw_digest", T.StringType()), T.StructField("run", T.StringType())])
 
 
-def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def stored_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, or no rows where nothing is stored yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
@@ -37,12 +38,12 @@ def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def loaded_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """The ledger: every loaded workbook, with its habitat and the run that loaded it."""
-    return _stored(spark, f"{root.rstrip('/')}/loaded_workbooks", LEDGER_SCHEMA)
+    return stored_or_empty(spark, f"{root.rstrip('/')}/loaded_workbooks", LEDGER_SCHEMA)
 
 
 def stored_observations(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned rows of all completed runs."""
-    rows = _stored(spark, f"{root.rstrip('/')}/observations", STORED_SCHEMA)
+    rows = stored_or_empty(spark, f"{root.rstrip('/')}/observations", STORED_SCHEMA)
     return rows.join(loaded_workbooks(spark, root).select("run").distinct(), "run", "left_semi")
 
 
