@@ -9,7 +9,7 @@ from sightline.functions.dates import calendar_day
 from sightline.plans.cleaning import over_cleaned
 
 LT, UNIT, SPECIES = "Location_Type", "Admin_Unit_Sheet", "Scientific_Name"
-# Beyond as many factors, a quotient of binomials comes from Stirling's series, which is then exact to double precision.
+# Beyond as many factors, a quotient of binomials comes from Stirling's series.
 MOST_FACTORS = 4096
 
 
