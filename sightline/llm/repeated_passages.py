@@ -35,6 +35,8 @@ LEAST = 100
 GRAM = 32
 # Segments of one anchor that one task compares.
 CROWD = 10_000
+# Stands for a missing doc_id while places are compared.
+NO_ID = -(1 << 63)
 
 _BYTES = random_words(256, 4)
 
@@ -48,13 +50,13 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - span)], values[width - span :]) if width > span else values
 
 
-def _later(content: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+def _later(content: np.ndarray, doc: np.ndarray, version: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Whether the same content stands at an earlier place among these rows."""
-    order = np.lexsort((start, doc, content))
+    order = np.lexsort((start, version, doc, content))
     new = np.append(True, content[order[1:]] != content[order[:-1]])[: len(order)]
     head = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
     later = np.zeros(len(order), bool)
-    later[order] = (doc[order] != doc[head]) | (start[order] != start[head])
+    later[order] = (doc[order] != doc[head]) | (version[order] != version[head]) | (start[order] != start[head])
     return later
 
 
@@ -85,16 +87,17 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor = anchors[first]
         row = np.searchsorted(offsets, first, "right") - 1
         content, start = hashes(first, last + LEAST), first - offsets[row]
-        doc = rows.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy()[row]
-        known = _later(content, doc, start)
+        doc, version = rows.column("doc_id").to_numpy()[row], rows.column("version").to_numpy()[row]
+        known = _later(content, doc, version, start)
         # A known repeat gets a place of its own among the suffixes with its leading bytes.
-        group = np.where(known, mix(doc.view(np.uint64) ^ mix(start.astype(np.uint64))), grams[anchor])
+        group = np.where(known, mix(doc.view(np.uint64) ^ mix(version.view(np.uint64) + start.astype(np.uint64))), grams[anchor])
         lead = np.lib.stride_tricks.sliding_window_view(data, 8)[anchor].copy().view(">i8").ravel()
         yield pa.RecordBatch.from_pydict({
             "lead": pa.array(lead.astype(np.int64)),
             "gram": pa.array(group.view(np.int64)),
             "content": pa.array(content.view(np.int64)),
-            "doc_id": rows.column("doc_id").take(pa.array(row)),
+            "doc_id": pa.array(doc),
+            "version": pa.array(version),
             "start": pa.array(start.astype(np.int64)),
             "windows": pa.array((last - first + 1).astype(np.int64)),
             "known": pa.array(known),
@@ -115,7 +118,8 @@ def _each_window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         row, place, windows, _ = _windows(batch)
         starts = batch.column("start").to_numpy()[row] + place
-        yield pa.RecordBatch.from_pydict({"window": pa.array(windows.view(np.int64)), "doc_id": batch.column("doc_id").take(pa.array(row)), "start": pa.array(starts)})
+        document = {name: batch.column(name).take(pa.array(row)) for name in ("doc_id", "version")}
+        yield pa.RecordBatch.from_pydict({"window": pa.array(windows.view(np.int64)), **document, "start": pa.array(starts)})
 
 
 def _seen_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +140,8 @@ def _seen_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         first = np.flatnonzero(seen & ~np.append(False, joined))
         last = np.flatnonzero(seen & ~np.append(joined, False))
         starts = batch.column("start").to_numpy()[row[first]] + place[first]
-        yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").take(pa.array(row[first])), "start": pa.array(starts), "windows": pa.array(last - first + 1)})
+        document = {name: batch.column(name).take(pa.array(row[first])) for name in ("doc_id", "version")}
+        yield pa.RecordBatch.from_pydict({**document, "start": pa.array(starts), "windows": pa.array(last - first + 1)})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,13 +170,15 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     ``doc_id``, or the same document and an earlier start; strings are judged on
     the input, not on what is left. Returns ``doc_id``, ``kept`` (the remaining
     UTF-8 bytes, which may end inside a character) and ``removed`` (byte spans,
-    end exclusive). A null text counts as empty. Rows repeated under one
-    ``doc_id`` count as one document.
+    end exclusive). A null text counts as empty. Rows without a ``doc_id`` come
+    before all others. Rows that repeat both ``doc_id`` and text count as one
+    document; different texts under one ``doc_id`` are ordered by a hash.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    suffixes = texts.mapInArrow(_suffixes, "lead long, gram long, content long, doc_id long, start long, windows long, known boolean")
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.xxhash64(text).alias("version"), text.alias("text"))
+    suffixes = texts.mapInArrow(_suffixes, "lead long, gram long, content long, doc_id long, version long, start long, windows long, known boolean")
     alike = Window.partitionBy("lead", "gram")
-    same = Window.partitionBy("lead", "gram", "content").orderBy("doc_id", "start")
+    same = Window.partitionBy("lead", "gram", "content").orderBy("doc_id", "version", "start")
     ranked = (
         suffixes.repartitionByRange("lead", "gram")
         .withColumn("repeated", F.col("known") | (F.rank().over(same) > 1))
@@ -181,14 +188,15 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     marks = stored(ranked.where("repeated or mixed").drop("content", "mixed", "known"))
 
     passage = F.expr(f"substring(text, cast(start as int) + 1, cast(windows as int) + {LEAST - 1})").alias("passage")
-    edges = stored(marks.where("not repeated").join(texts, "doc_id").select("lead", "gram", "doc_id", "start", passage, "crowded"))
+    edges = stored(marks.where("not repeated").join(texts, ["doc_id", "version"]).select("lead", "gram", "doc_id", "version", "start", passage, "crowded"))
     few = edges.where("not crowded").drop("crowded").repartition("lead", "gram")
-    few = few.dropDuplicates(["lead", "gram", "doc_id", "start"]).sortWithinPartitions("lead", "gram", "doc_id", "start")
-    many = stored(edges.where("crowded").mapInArrow(_each_window, "window long, doc_id long, start long"))
-    first = many.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    later = many.join(first, "window").where(F.struct("doc_id", "start") != F.col("first"))
-
-    runs = marks.where("repeated").select("doc_id", "start", "windows")
-    runs = runs.union(few.mapInArrow(_seen_windows, "doc_id long, start long, windows long")).union(later.select("doc_id", "start", F.lit(1).cast("long")))
-    runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-    return texts.join(runs, "doc_id", "left").mapInArrow(_cut, "doc_id long, kept binary, removed array<struct<start: long, end: long>>")
+    few = few.dropDuplicates(["lead", "gram", "doc_id", "version", "start"]).sortWithinPartitions("lead", "gram", "doc_id", "version", "start")
+    many = stored(edges.where("crowded").mapInArrow(_each_window, "window long, doc_id long, version long, start long"))
+    first = many.groupBy("window").agg(F.min(F.struct("doc_id", "version", "start")).alias("first"))
+    later = many.join(first, "window").where(F.struct("doc_id", "version", "start") != F.col("first"))
+
+    runs = marks.where("repeated").select("doc_id", "version", "start", "windows")
+    runs = runs.union(few.mapInArrow(_seen_windows, "doc_id long, version long, start long, windows long")).union(later.select("doc_id", "version", "start", F.lit(1).cast("long")))
+    runs = runs.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+    cut = texts.join(runs, ["doc_id", "version"], "left").mapInArrow(_cut, "doc_id long, kept binary, removed array<struct<start: long, end: long>>")
+    return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
