@@ -141,12 +141,21 @@ def _forest(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _blocks(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cut every coarse group into blocks by set size, and list the block pairs that can hold a link."""
-    by_size = Window.partitionBy("grp").orderBy("n_shingles", "id").rowsBetween(Window.unboundedPreceding, 0)
-    members = stored(members.withColumn("block", F.floor(F.sum(F.col("n_shingles") + DOCUMENT_COST).over(by_size) / BLOCK_SHINGLES)))
+    """Cut every coarse group into blocks of similar set sizes, and list the block pairs that can hold a link.
+
+    A group that fits one block is one. A larger one is cut by levels of set
+    size, and each level by hash, from totals per level: no task orders a group.
+    """
+    members = members.withColumn("level", F.floor(F.log("n_shingles") / F.log(F.lit(1.25))))
+    levels = members.groupBy("grp", "level").agg(F.sum(F.col("n_shingles") + DOCUMENT_COST).alias("load"))
+    whole = F.sum("load").over(Window.partitionBy("grp")) <= BLOCK_SHINGLES
+    levels = levels.withColumn("parts", F.when(whole, 0).otherwise(F.ceil(F.col("load") / BLOCK_SHINGLES)))
+    levels = levels.withColumn("first", F.sum("parts").over(Window.partitionBy("grp").orderBy("level")) - F.col("parts")).drop("load")
+    part = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("id"), "parts")).otherwise(0)
+    members = stored(members.join(levels, ["grp", "level"]).withColumn("block", F.col("first") + part).drop("level", "parts", "first"))
     ranges = members.groupBy("grp", "block").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-    other = ranges.select("grp", F.col("block").alias("other"), F.col("least").alias("other_least"))
-    pairs = ranges.join(other, "grp").where("block <= other and 100 * most >= 80 * other_least")
+    other = ranges.select("grp", F.col("block").alias("other"), F.col("least").alias("other_least"), F.col("most").alias("other_most"))
+    pairs = ranges.join(other, "grp").where("block <= other and 100 * most >= 80 * other_least and 100 * other_most >= 80 * least")
     return members, pairs.select("grp", F.explode(F.array_distinct(F.array("block", "other"))).alias("block"), F.struct("block", "other").alias("pair"))
 
 
@@ -157,7 +166,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``component_id`` (the smallest ``doc_id`` of the group) and ``kept``.
     Words are separated by ASCII white space and compared without ASCII case.
     Null and blank texts have no shingles and link with nothing. Rows repeated
-    under one ``doc_id`` stay repeated and share their group.
+    under one ``doc_id`` stay repeated and share their group. Rows without a
+    ``doc_id`` have no group that could be named: ``kept`` is null for them.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     sketches = stored(texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_low long, set_high long, bands array<long>, signature binary"))
@@ -167,7 +177,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     heads = stored(heads)
 
     bands = heads.select("id", F.explode("bands").alias("band"))
-    coarse = bands.select("id", F.min("id").over(Window.partitionBy("band")).alias("hub")).where("id <> hub")
+    hubs = bands.groupBy("band").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    coarse = bands.join(hubs, "band").where("id <> hub").select("id", "hub")
     groups = connected_components(coarse.select(F.col("id").alias("a"), F.col("hub").alias("b")))
     members = heads.join(groups.withColumnRenamed("component", "grp"), "id").select("id", "grp", "n_shingles", "signature")
     members, pairs = _blocks(members)
