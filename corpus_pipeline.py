@@ -29,8 +29,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """One document of each group of near-duplicates.
+
+    A document without an id goes by a hash of its text. Rows that repeat both id and text are one document.
+    """
+    key = F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64("text"), 1))
+    kept = near_duplicates(docs.select(key.alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("_key"))
+    found = docs.withColumn("_key", key).join(kept, "_key", "left_semi").withColumn("_text", F.xxhash64("text"))
+    return found.dropDuplicates(["_key", "_text"]).select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -120,7 +120,8 @@ def format_chats(records: DataFrame) -> DataFrame:
     of ``LAYOUTS``: a whole conversation, or a part of one. Parts are joined by
     ``place``, nulls first, and then by their content. Returns ``conv_id``,
     ``formatted`` and ``loss_spans`` (start and end of the assistant's texts, in
-    code points). A null text counts as empty. Line ends in a role's name become
+    code points). A null text counts as empty. Records without a ``conv_id``
+    belong to no conversation and are left out. Line ends in a role's name become
     spaces.
 
     Tasks read sorted rows as a stream and hold one conversation at a time.

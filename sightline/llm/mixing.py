@@ -127,10 +127,12 @@ def mix_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
     inside a document, its text is cut after the last word taken.
     """
     cut = F.pandas_udf(_first_words, "string")
-    taken = draw_mixture(docs, seed).where("words > 0")
+    # Other columns travel under numbers, so that they may be called like those that the draw adds.
+    own = {name: name if name in ("doc_id", "text", "source", "n_chars") else f"_{i}" for i, name in enumerate(docs.columns)}
+    taken = draw_mixture(docs.toDF(*own.values()), seed).where("words > 0")
     partial = F.col("words") < F.col("size")
     text = F.when(partial, cut(F.when(partial, F.col("text")), "words")).otherwise(F.col("text"))
     taken = taken.withColumn("text", text).repartition("shard").sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "shard", "doc_id", "copy"))
     if "n_chars" in docs.columns:
         taken = taken.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return taken.select(*docs.columns)
+    return taken.select(*[F.col(held).alias(name) for name, held in own.items()])

@@ -164,7 +164,8 @@ def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
                         parts += [texts[i][done:start], f"<{kinds[k]}>"]
                     done = max(done, end)
                 texts[i] = "".join(parts) + texts[i][done:]
-            columns = [pa.array(texts, pa.string()) if name == "text" else rows.column(name) for name in rows.schema.names if name != "text_bytes"]
-            yield pa.RecordBatch.from_arrays(columns, names=[name for name in rows.schema.names if name != "text_bytes"])
+            yield pa.RecordBatch.from_arrays([rows.column("document"), pa.array(texts, pa.string())], names=["document", "text"])
 
-    return docs.withColumn("text_bytes", F.col("text").cast("binary")).mapInArrow(redact, docs.schema)
+    whole = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("document"), "text", F.col("text").cast("binary").alias("text_bytes"))
+    done = whole.mapInArrow(redact, whole.drop("text_bytes").schema)
+    return done.select(*[F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
