@@ -63,8 +63,9 @@ class _WordTokens(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        # No token spans a single space and the word before it; longer runs of spaces are split by what follows them.
-        if "  " in text:
+        # Only runs of spaces and no-break spaces have tokens that span a single space and what is before it;
+        # longer runs of spaces are split by what follows them.
+        if "  " in text or " \u00a0 " in text:
             return self.ids(text)
         words = text.split(" ")
         return self.ids(words[0]) + b"".join(map(self.__getitem__, words[1:]))
