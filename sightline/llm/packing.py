@@ -36,14 +36,15 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 def load_encoder(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a ``tokenizers`` file; strings of special tokens count as ordinary text."""
+    """The byte-level BPE of a ``tokenizers`` file; in texts, its added tokens stand for themselves."""
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        held = json.load(file)
+    added = {token["content"]: token["id"] for token in held["added_tokens"]}
     # Byte-level vocabularies write printable bytes as themselves and the others, in order, from code point 256 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
-    ranks = {bytes(byte_of[c] for c in token): rank for token, rank in vocabulary.items() if not (token.startswith("<|") and token.endswith("|>"))}
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(byte_of[c] for c in token): rank for token, rank in held["model"]["vocab"].items() if token not in added}
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 class _WordTokens(dict):
@@ -52,6 +53,7 @@ class _WordTokens(dict):
     def __init__(self, encoder: tiktoken.Encoding):
         super().__init__()
         self.encoder = encoder
+        self.added = encoder.special_tokens_set
 
     def ids(self, text: str) -> bytes:
         return np.array(self.encoder.encode_ordinary(text), "<u4").tobytes()
@@ -63,6 +65,8 @@ class _WordTokens(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            return np.array(self.encoder.encode(text, allowed_special="all"), "<u4").tobytes()
         # Only runs of spaces and no-break spaces have tokens that span a single space and what is before it;
         # longer runs of spaces are split by what follows them.
         if "  " in text or " \u00a0 " in text:

@@ -87,8 +87,7 @@ def test_packing_holds_every_token_once(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    texts = [*_texts(), "two  spaces and   three", " lead", "trail ", "a \n\n b\t c\n d", "it's <|endoftext|>   here", "\n \n", "price     list", "10 000  x    \n  y"]
+    texts = [*_texts(), "two  spaces and   three", " lead", "trail ", "<|endoftext|>", "one<|endoftext|><|endoftext|> two <|endoftext", "a \n\n b\t c\n d", "it's <|endoftext|>   here", "\n \n", "price     list", "10 000  x    \n  y"]
     pieces = pack_documents(_docs(spark, texts)).orderBy("doc_id", "start").collect()
     for i, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
