@@ -46,7 +46,7 @@ def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share 80 percent of their four-word shingles."""
-    return near_duplicates(_table(spark, source_dir, "documents"))
+    return near_duplicates(_table(spark, source_dir, "documents"), shingle_words=4)
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Near-duplicate documents by SuperMinHash signatures, banding and exact verification.
 
-A document is its set of distinct four-word shingles. Every shingle draws a
+A document is its set of distinct shingles of a few words. Every shingle draws a
 random rank for every signature slot without repeating a rank, so the slots of
 one signature are negatively correlated and their mean varies less than with
 independent hashes; ranks are drawn in rising order, and a document stops
@@ -15,6 +15,7 @@ the full sets, emitting a spanning forest rather than all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from sightline.llm.arrays import RangeHash, chunks, mix, random_words, word_rang
 from sightline.llm.common import stored
 from sightline.llm.components import connected_components
 
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
 SLOTS = 128
 BAND_ROWS = 5
 # A pair at the least similarity agrees in 102 of 128 slots on average, with a deviation of 4.5.
@@ -37,21 +38,21 @@ DOCUMENT_COST = 500
 
 _BYTES = random_words(256, 1)
 _BYTES[65:91] = _BYTES[97:123]
-_PLACES = random_words(SHINGLE_WORDS, 2) | np.uint64(1)
 
 
-def _shingles(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """Each row's distinct shingles as sorted 64-bit hashes; a row of fewer words has its whole sequence as one."""
+def _shingles(data: np.ndarray, offsets: np.ndarray, length: int) -> list[np.ndarray]:
+    """Each row's distinct shingles of ``length`` words as sorted 64-bit hashes; a row of fewer words has its whole sequence as one."""
+    places = random_words(length, 2) | np.uint64(1)
     starts, ends, first = word_ranges(data, offsets)
     words = RangeHash(data, _BYTES)(starts, ends)
-    n = len(words) - SHINGLE_WORDS + 1
-    runs = mix(sum(words[k : n + k] * _PLACES[k] for k in range(SHINGLE_WORDS))) if n > 0 else words[:0]
+    n = len(words) - length + 1
+    runs = mix(sum(words[k : n + k] * places[k] for k in range(length))) if n > 0 else words[:0]
     out = []
     for a, b in zip(first[:-1], first[1:], strict=True):
-        if b - a >= SHINGLE_WORDS:
-            out.append(np.unique(runs[a : b - SHINGLE_WORDS + 1]))
+        if b - a >= length:
+            out.append(np.unique(runs[a : b - length + 1]))
         else:
-            short = words[a:b] * _PLACES[: b - a]
+            short = words[a:b] * places[: b - a]
             out.append(mix(short.sum(dtype=np.uint64, keepdims=True) + np.uint64(b - a)) if b > a else words[:0])
     return out
 
@@ -75,10 +76,10 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     return slots.reshape(-1, SLOTS)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     factors = random_words(BAND_ROWS, 3) | np.uint64(1)
     for rows, data, offsets in chunks(batches, "text"):
-        sets = _shingles(data, offsets)
+        sets = _shingles(data, offsets, length)
         slots = _signatures(sets)
         bands = slots[:, : SLOTS // BAND_ROWS * BAND_ROWS].reshape(len(sets), -1, BAND_ROWS)
         bands = mix((bands * factors).sum(2, dtype=np.uint64) + np.arange(bands.shape[1], dtype=np.uint64)).view(np.int64)
@@ -94,9 +95,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _full_sets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in chunks(batches, "text"):
-        shingles = pa.array([s.tobytes() for s in _shingles(data, offsets)], pa.binary())
+        shingles = pa.array([s.tobytes() for s in _shingles(data, offsets, length)], pa.binary())
         yield pa.RecordBatch.from_arrays([rows.column("id"), rows.column("grp"), rows.column("block"), rows.column("signature"), shingles], names=["id", "grp", "block", "signature", "shingles"])
 
 
@@ -159,8 +160,8 @@ def _blocks(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members, pairs.select("grp", F.explode(F.array_distinct(F.array("block", "other"))).alias("block"), F.struct("block", "other").alias("pair"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Group documents whose shingle sets overlap by 80 percent or more, directly or through others.
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Group documents whose sets of ``shingle_words``-word shingles overlap by 80 percent or more, directly or through others.
 
     ``docs`` has ``doc_id`` and ``text``. Returns ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest ``doc_id`` of the group) and ``kept``.
@@ -170,7 +171,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``doc_id`` have no group that could be named: ``kept`` is null for them.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    sketches = stored(texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_low long, set_high long, bands array<long>, signature binary"))
+    sketches = stored(texts.mapInArrow(partial(_sketch, length=shingle_words), "doc_id long, n_shingles long, set_low long, set_high long, bands array<long>, signature binary"))
     some = sketches.where("n_shingles > 0")
     classes = stored(some.groupBy("set_low", "set_high", "n_shingles").agg(F.min("doc_id").alias("id")))
     heads = some.join(classes.select("id"), some.doc_id == classes.id).select("id", "n_shingles", "signature", "bands").dropDuplicates(["id"])
@@ -184,7 +185,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members, pairs = _blocks(members)
 
     wanted = texts.join(members, texts.doc_id == members.id).select("id", "grp", "block", "signature", "text")
-    sets = wanted.mapInArrow(_full_sets, "id long, grp long, block long, signature binary, shingles binary")
+    sets = wanted.mapInArrow(partial(_full_sets, length=shingle_words), "id long, grp long, block long, signature binary, shingles binary")
     links = stored(sets.join(pairs, ["grp", "block"]).groupBy("grp", "pair").applyInPandas(_forest, "a long, b long"))
 
     found = connected_components(links)

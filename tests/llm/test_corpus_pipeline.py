@@ -27,6 +27,13 @@ def test_one_document_of_each_group_stays(spark):
     assert set(found) == {(2, LONG), (None, OTHER), (9, None), (None, None), (5, "")}
 
 
+def test_documents_less_alike_in_five_words_stay(spark):
+    """One word of 44 differs: 82 percent of the four-word shingles are shared, but only 78 of the five-word ones."""
+    words = LONG.split()[:44]
+    docs = _docs(spark, [(1, " ".join(words)), (2, " ".join([*words[:20], "leaf", *words[21:]]))])
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 2
+
+
 def test_stages_leave_other_columns_alone(spark):
     # A made-up password.
     docs = _docs(spark, [(1, "password = hunter2hunter2 " + LONG), (2, OTHER), (3, None)])

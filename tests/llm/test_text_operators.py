@@ -42,23 +42,24 @@ def _docs(spark, texts):
     return spark.createDataFrame([(i, t, None, f"s{i % 3}" if i % 7 else None, None, "c", "s") for i, t in enumerate(texts)], SCHEMA)
 
 
-def _shingles(text):
+def _shingles(text, n):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i : i + 4]) for i in range(max(len(words) - 3, 1))} if words else set()
+    return {tuple(words[i : i + n]) for i in range(max(len(words) - n + 1, 1))} if words else set()
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("n", [4, 5])
+def test_near_duplicates_match_brute_force(spark, n):
     texts = _texts()
-    sets, group = [_shingles(t) for t in texts], list(range(len(texts)))
+    sets, group = [_shingles(t, n) for t in texts], list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and b and 100 * len(a & b) >= 80 * len(a | b):
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
-    found = {r.doc_id: r for r in near_duplicates(_docs(spark, texts)).collect()}
+    found = {r.doc_id: r for r in near_duplicates(_docs(spark, texts), n).collect()}
     assert [found[i].component_id for i in range(len(texts))] == group
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
-    assert near_duplicates(_docs(spark, texts).limit(0)).count() == 0
+    assert near_duplicates(_docs(spark, texts).limit(0), n).count() == 0
 
 
 @pytest.mark.parametrize("crowd", [repeated_passages.CROWD, 1])
