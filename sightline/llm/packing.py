@@ -1,12 +1,18 @@
 """Packing documents into training sequences with their lexical neighbours.
 
 Documents are cut into windows; what is left of each waits in a pool. The next
-left-over seeds a window, and an inverted index scored by BM25 returns its unused
+left-over seeds a window, and an index scored by BM25 returns its unused
 neighbours, which fill the window in order of their scores. The last one is cut to
 fit, so only the last sequence of a task is padded.
 
-The index is sharded: every task indexes its own rows, about ``SHARD_TOKENS``
-tokens at a time. How rare a token is comes from all documents.
+No task can hold an index of all documents, so related ones are brought together
+first. The terms that score highest in a document name its place, and the corpus is
+sorted by place: the most common of these terms first, so that documents of one
+subject meet under the term that most of them share, and a term with many documents
+is divided by the next. Tasks index about ``SHARD_TOKENS`` tokens of that order at a
+time and fill windows with documents that share such a term. What finds too few
+of them is sorted again, by the rarest of its terms first, and then takes the nearest
+there are.
 """
 
 from __future__ import annotations
@@ -15,6 +21,7 @@ import json
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +34,15 @@ from sightline.llm.common import stored
 
 WINDOW = 1024
 SHARD_TOKENS = 1_000_000
-QUERY_TERMS = 24
+PLACE_TERMS = 8
 CACHED_WORDS = 300_000
 # BM25's usual constants: how soon repeats of a term stop counting, and how far length counts against a document.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
+# Stands after a document's terms where it has fewer than a place has room for.
+NO_TERM = 0xFFFFFFFF
+PIECE = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -104,84 +115,134 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], names=["token", "documents"])
 
 
+def _placed(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, held: np.ndarray, mean: float) -> Iterator[pa.RecordBatch]:
+    """Add ``place``: the document's best terms that others hold too, by how common they are, and a running number that tells equals apart."""
+    common = np.empty(len(held), np.int64)
+    common[np.argsort(-held, kind="stable")] = np.arange(len(held))
+    number = 0
+    for batch in batches:
+        places, sizes = np.full((batch.num_rows, PLACE_TERMS + 1), NO_TERM, ">u4"), []
+        for place, tokens in zip(places, batch.column("tokens"), strict=True):
+            ids = np.frombuffer(tokens.as_buffer(), "<u4")
+            terms, counts = np.unique(ids, return_counts=True)
+            weight = np.where(held[terms] > 1, _weights(rarity[terms], counts, len(ids) / mean), 0)
+            best = np.argsort(-weight, kind="stable")[:PLACE_TERMS]
+            best = np.sort(common[terms[best[weight[best] > 0]]])
+            place[: len(best)], place[-1] = best, number % NO_TERM
+            number += 1
+            sizes.append(len(ids))
+        columns = [batch.column("doc_id"), pa.array(np.zeros(len(sizes), np.int64)), pa.array(sizes, pa.int64()), pa.array([p.tobytes() for p in places], pa.binary()), batch.column("tokens")]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "doc_tokens", "place", "tokens"])
+
+
+def _weights(rarity: np.ndarray, count: np.ndarray, length: np.ndarray | float) -> np.ndarray:
+    """BM25 of terms in documents whose ``length`` is relative to the mean."""
+    return rarity * count * (SATURATION + 1) / (count + SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * length))
+
+
 class _Index:
-    """Left-overs of one shard, found by the rarest terms of a document."""
+    """BM25 between the left-overs of one shard, over all their terms."""
 
-    def __init__(self, documents: list[np.ndarray], rarity: np.ndarray):
+    def __init__(self, documents: list[np.ndarray], rarity: np.ndarray, mean: float):
         terms, counts = zip(*(np.unique(d, return_counts=True) for d in documents), strict=True)
-        lengths = np.array([len(d) for d in documents])
-        sizes = np.array([len(t) for t in terms])
-        term, count, row = np.concatenate(terms), np.concatenate(counts), np.repeat(np.arange(len(terms)), sizes)
-        norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / lengths.mean())
-        weight = rarity[term] * count * (SATURATION + 1) / (count + norm[row])
-        order = np.argsort(term, kind="stable")
+        lengths = np.array([len(d) for d in documents]) / mean
+        term, count, row = np.concatenate(terms), np.concatenate(counts), np.repeat(np.arange(len(terms)), [len(t) for t in terms])
+        weight = _weights(rarity[term], count, lengths[row])
+        # Terms of many documents are columns of a matrix, the others lists of documents.
+        sizes = np.bincount(term, minlength=len(rarity))
+        often = sizes * 16 > len(documents)
+        column, dense = np.cumsum(often) - 1, often[term]
+        self.matrix = np.zeros((len(documents), int(often.sum())), np.float32)
+        self.matrix[row[dense], column[term[dense]]] = weight[dense]
+        order = np.flatnonzero(~dense)[np.argsort(term[~dense], kind="stable")]
         self.rows, self.weights = row[order], weight[order]
-        bounds = np.searchsorted(term[order], np.arange(len(rarity) + 1))
-        self.queries = []
-        for own in terms:
-            rare = own[np.argsort(-rarity[own], kind="stable")[:QUERY_TERMS]]
-            self.queries.append((bounds[rare], bounds[rare + 1]))
-        self.size = len(documents)
-
-    def neighbours(self, row: int) -> np.ndarray:
-        """Rows that share one of the document's rarest terms, best first."""
-        places = np.concatenate([np.arange(a, b) for a, b in zip(*self.queries[row], strict=True)])
-        scores = np.bincount(self.rows[places], self.weights[places], minlength=self.size)
-        found = np.flatnonzero(scores)
-        return found[np.argsort(-scores[found], kind="stable")]
-
-
-def _packer(rarity: np.ndarray) -> Callable:
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequence = TaskContext.get().partitionId() << 32
-        filled = 0
-        pieces: list[tuple] = []
-
-        def put(doc: tuple[int, np.ndarray], start: int) -> int:
-            """Add as much of a document as the window takes; returns what is done of it."""
+        self.sizes = np.where(often, 0, sizes)
+        self.first = np.cumsum(self.sizes) - self.sizes
+        self.terms = terms
+
+    def scores(self, row: int) -> np.ndarray:
+        """How well every document answers this one."""
+        own = self.terms[row]
+        sizes = self.sizes[own]
+        places = np.repeat(self.first[own] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return self.matrix @ (self.matrix[row] > 0).astype(np.float32) + np.bincount(self.rows[places], self.weights[places], minlength=len(self.terms))
+
+
+def _pack(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, mean: float, last: bool) -> Iterator[pa.RecordBatch]:
+    """Pieces of full windows and, with their ``tokens``, documents that wait for the last round; that one leaves none."""
+    sequence = TaskContext.get().partitionId() << 32 | last << 31
+    filled = 0
+    rows: list[tuple] = []
+
+    def shard(docs: list[dict]) -> None:
+        nonlocal sequence, filled
+        index = _Index([doc["tokens"] for doc in docs], rarity, mean)
+        places = np.array([np.frombuffer(doc["place"], ">u4")[:PLACE_TERMS] for doc in docs]).astype(np.int64)
+        sizes = np.array([len(doc["tokens"]) for doc in docs])
+        left = sizes.copy()
+
+        def put(row: int) -> None:
+            """Add as much of a document as the window takes."""
             nonlocal sequence, filled
-            doc_id, tokens = doc
-            part = tokens[start : start + WINDOW - filled]
-            pieces.append((doc_id, start, len(part), zlib.crc32(part.tobytes()), len(tokens), sequence, filled))
+            doc, done = docs[row], sizes[row] - left[row]
+            part = doc["tokens"][done : done + WINDOW - filled]
+            rows.append((doc["doc_id"], doc["start"] + int(done), len(part), zlib.crc32(part.tobytes()), doc["doc_tokens"], sequence, filled, None, None))
+            left[row] -= len(part)
             filled += len(part)
             if filled == WINDOW:
                 sequence, filled = sequence + 1, 0
-            return start + len(part)
 
-        def shard(docs: list[tuple[int, np.ndarray]]) -> None:
-            index = _Index([tokens for _, tokens in docs], rarity)
-            done = [0] * len(docs)
-            waiting = np.array([True] * len(docs))
-            nonlocal sequence, filled
-            for seed in range(len(docs)):
-                while waiting[seed]:
-                    done[seed] = put(docs[seed], done[seed])
-                    waiting[seed] = done[seed] < len(docs[seed][1])
-                    if waiting[seed] or not filled:
-                        continue
-                    neighbours = index.neighbours(seed)
-                    for row in neighbours[waiting[neighbours]]:
-                        done[row] = put(docs[row], done[row])
-                        waiting[row] = done[row] < len(docs[row][1])
-                        if not filled:
-                            break
-
-        docs, size = [], 0
-        for batch in batches:
-            for doc_id, tokens in zip(batch.column("doc_id").to_pylist(), batch.column("tokens"), strict=True):
-                docs.append((doc_id, np.frombuffer(tokens.as_py(), "<u4")))
-                size += len(docs[-1][1])
-                if size >= SHARD_TOKENS:
-                    shard(docs)
-                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pieces, strict=True)], names=names)
-                    docs, size, pieces = [], 0, []
-        if docs:
-            shard(docs)
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pieces, strict=True)], names=names)
-
-    return pack
+        def neighbours(seed: int) -> np.ndarray:
+            """Waiting documents, best first, as many as a window can need."""
+            waiting = left > 0
+            waiting[seed] = False
+            if not last:
+                waiting &= np.isin(places, places[seed][places[seed] < NO_TERM]).any(1)
+            found = np.flatnonzero(waiting)
+            if not last and left[seed] + left[found].sum() < WINDOW:
+                return found[:0]
+            scores = -index.scores(seed)[found]
+            if len(found) > WINDOW:
+                best = np.argpartition(scores, WINDOW)[:WINDOW]
+                found, scores = found[best], scores[best]
+            return found[np.argsort(scores, kind="stable")]
+
+        for seed, doc in enumerate(docs):
+            while left[seed] >= WINDOW - filled:
+                put(seed)
+            if not left[seed]:
+                continue
+            near = neighbours(seed)
+            if last or len(near):
+                put(seed)
+                for row in near:
+                    put(row)
+                    if not filled:
+                        break
+        for row in np.flatnonzero(left):
+            doc = docs[row]
+            done = int(sizes[row] - left[row])
+            place = np.frombuffer(doc["place"], ">u4")
+            held = place[:PLACE_TERMS][place[:PLACE_TERMS] < NO_TERM]
+            place = np.concatenate([held[::-1], place[len(held) :]]).astype(">u4")
+            rows.append((doc["doc_id"], doc["start"] + done, None, None, doc["doc_tokens"], None, None, place.tobytes(), doc["tokens"][done:].tobytes()))
+
+    def packed() -> pa.RecordBatch:
+        types = [pa.int64()] * 7 + [pa.binary()] * 2
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names=[*PIECE, "place", "tokens"])
+
+    docs, size = [], 0
+    for batch in batches:
+        for doc in batch.to_pylist():
+            docs.append(doc | {"tokens": np.frombuffer(doc["tokens"], "<u4")})
+            size += len(docs[-1]["tokens"])
+            if size >= SHARD_TOKENS:
+                shard(docs)
+                yield packed()
+                docs, size, rows = [], 0, []
+    if docs:
+        shard(docs)
+        yield packed()
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -200,6 +261,13 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     counts = tokens.mapInArrow(_document_counts, "token long, documents long").groupBy("token").agg(F.sum("documents").alias("documents")).toPandas()
     held = np.zeros(int(counts["token"].max()) + 1 if len(counts) else 1)
     held[counts["token"]] = counts["documents"]
-    rarity = np.log1p((tokens.count() - held + 0.5) / (held + 0.5))
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return tokens.mapInArrow(_packer(rarity), schema)
+    total = tokens.agg(F.count(F.lit(1)).alias("documents"), F.avg(F.length("tokens") / 4).alias("length")).first()
+    rarity, mean = np.log1p((total.documents - held + 0.5) / (held + 0.5)), total.length or 1.0
+
+    waiting = tokens.mapInArrow(partial(_placed, rarity=rarity, held=held, mean=mean), "doc_id long, start long, doc_tokens long, place binary, tokens binary")
+    schema = ", ".join(f"{name} long" for name in PIECE) + ", place binary, tokens binary"
+    near, rest = (partial(_pack, rarity=rarity, mean=mean, last=last) for last in (False, True))
+    packed = stored(waiting.repartitionByRange("place").sortWithinPartitions("place").mapInArrow(near, schema))
+    waiting = packed.where("tokens is not null").select(*waiting.columns)
+    others = waiting.repartitionByRange("place").sortWithinPartitions("place").mapInArrow(rest, schema)
+    return packed.where("tokens is null").union(others).select(*PIECE)

@@ -106,6 +106,19 @@ def test_packing_holds_every_token_once(spark):
     assert pack_documents(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_related_documents_meet_from_all_partitions(spark):
+    """Each of eight partitions holds one document of every subject, known by three numbers."""
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices(WORDS, k=300) + [str(n + i % 40) for n in (100, 200, 300)] * 5) for i in range(320)]
+    docs = _docs(spark, texts)
+    assert docs.rdd.getNumPartitions() == 8
+    subjects = {}
+    for piece in pack_documents(docs).collect():
+        subjects.setdefault(piece.sequence_id, []).append(piece.doc_id % 40)
+    alike = [len(set(held)) == 1 for held in subjects.values() if len(held) > 1]
+    assert sum(alike) > 0.6 * len(alike)
+
+
 def test_chats_are_read_back_and_layouts_agree(spark):
     texts = ["</s>[INST] ok [/INST]", "a\\b [\\INST]", "", None, "<<s>s>\n<|im_end|>"]
     for text in texts:
