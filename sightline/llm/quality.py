@@ -102,13 +102,22 @@ def _declared(docs: DataFrame) -> Column:
     return F.coalesce(*n_chars, F.length("text"), F.lit(0)).cast("long").alias("n_chars")
 
 
+def _log_odds(labels: DataFrame) -> float:
+    """Of good against bad; 0 if either is missing."""
+    good, bad = labels.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    return float(np.log(good / bad)) if good and bad else 0.0
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Train on ``docs`` (``doc_id``, ``text``, optional ``n_chars``) and ``labels`` (``doc_id``, ``label``: 1 good, 0 bad).
 
     Other labels teach nothing. The sample is drawn from the labels, so it is
-    small enough to send to the documents, whose texts stay where they are.
+    small enough to send to the documents, whose texts stay where they are. It
+    can hold another share of good documents than the labels; scores follow the labels.
     """
-    sample = hashed_share(labels.where("label in (0, 1)").select("doc_id", "label"), "doc_id", "label", SAMPLE_DOCUMENTS)
+    known = labels.where("label in (0, 1)").select("doc_id", "label")
+    sample = hashed_share(known, "doc_id", "label", SAMPLE_DOCUMENTS)
+    shift = _log_odds(known) - _log_odds(sample)
     sample = docs.drop("label").join(F.broadcast(sample), "doc_id")
     texts = sample.select(F.col("text").cast("binary").alias("text"), _declared(sample), F.col("label").cast("long").alias("label"))
     examples = texts.mapInArrow(_examples, "label long, features array<int>, amounts array<float>").toPandas()
@@ -130,6 +139,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> np.ndarray:
         mean += 0.1 * (gradient - mean)
         spread += 0.001 * (gradient**2 - spread)
         weights -= 0.02 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
+    # Every document has exactly one level of the first statistic.
+    weights[WORD_FEATURES : WORD_FEATURES + LEVELS, 0] += shift
     return weights
 
 

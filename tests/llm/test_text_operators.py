@@ -13,7 +13,7 @@ import zlib
 import numpy as np
 import pytest
 
-from sightline.llm import repeated_passages
+from sightline.llm import quality, repeated_passages
 from sightline.llm.chat_format import CONTROLS, chat_digests, chat_records, escape, format_chats, read_turns, unescape
 from sightline.llm.common import held_out
 from sightline.llm.language import fit_languages, identify_languages
@@ -168,6 +168,15 @@ def test_the_mix_meets_its_targets_and_repeats_itself(spark):
     assert mix_documents(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_quality_scores_follow_the_labels_not_the_sample(spark, monkeypatch):
+    """Texts say nothing about quality here, so the mean score is the share of good labels: nine in ten."""
+    monkeypatch.setattr(quality, "SAMPLE_DOCUMENTS", 100)
+    docs = _docs(spark, ["the same words"] * 2000)
+    labels = docs.selectExpr("doc_id", "int(doc_id % 10 > 0) as label")
+    scores = [r.score for r in score_quality(docs, fit_quality(docs, labels)).select("score").collect()]
+    assert abs(np.mean(scores) - 0.9) < 0.02
+
+
 def test_models_hold_on_documents_they_have_not_seen(spark):
     rng = random.Random(4)
     words = {"xa": ["le", "chat", "être", "rouge", "maison"], "xb": ["the", "cat", "being", "red", "house"]}
