@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sightline.llm.common import held_out
 from sightline.llm.language import fit_languages, identify_languages
+from sightline.llm.manifest import build_manifest, folded, prove_records, record_digest
 from sightline.llm.mixing import draw_mixture
 from sightline.llm.near_duplicates import near_duplicates
 from sightline.llm.packing import pack_documents
@@ -83,3 +84,17 @@ def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of every document the weighted mix of sources takes."""
     drawn = draw_mixture(_table(spark, source_dir, "documents").select("doc_id", "text", "source"))
     return drawn.groupBy("doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken"))
+
+
+def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's proof that the dataset holds it, tried on records of which one in seven was tampered with."""
+    docs = _table(spark, source_dir, "documents")
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    digest = lambda n_chars: record_digest("doc_id", "source", "lang", n_chars, "text")
+    records = docs.select("doc_id", "lang", digest("n_chars").alias("leaf"), F.when(tampered, digest(F.col("n_chars") + 1)).alias("other"))
+    proven = prove_records(build_manifest(records, "lang", "doc_id", "leaf"))
+    beside = F.array_join(F.transform("siblings", lambda run: F.concat(run["before"], run["after"])), "")
+    proven = proven.select(
+        "record.doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"), folded(F.coalesce("record.other", "leaf")).alias("folded_root")
+    )
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
