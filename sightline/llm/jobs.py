@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sightline.llm.common import held_out
 from sightline.llm.language import fit_languages, identify_languages
+from sightline.llm.language_model import fit_language_model, score_texts
 from sightline.llm.manifest import build_manifest, folded, prove_records, record_digest
 from sightline.llm.mixing import draw_mixture
 from sightline.llm.near_duplicates import near_duplicates
@@ -98,3 +99,11 @@ def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
         "record.doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"), folded(F.coalesce("record.other", "leaf")).alias("folded_root")
     )
     return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely a model of the corpus finds every document; a tenth of the documents is held out from training."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    apart = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = score_texts(docs, fit_language_model(docs.where(~apart)))
+    return scored.select("doc_id", apart.alias("held_out"), *scored.columns[1:])
