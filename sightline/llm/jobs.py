@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm.common import held_out
+from sightline.llm.common import held_out, stored
 from sightline.llm.language import fit_languages, identify_languages
 from sightline.llm.language_model import fit_language_model, score_texts
 from sightline.llm.manifest import build_manifest, folded, prove_records, record_digest
@@ -15,6 +15,7 @@ from sightline.llm.packing import pack_documents
 from sightline.llm.quality import fit_quality, score_quality
 from sightline.llm.repeated_passages import remove_repeated_passages
 from sightline.llm.secret_scan import find_secrets
+from sightline.llm.token_alignment import align_tokens, pair_counts, rate_links
 from sightline.llm.vector_duplicates import vector_duplicates
 from sightline.llm.vector_search import nearest_vectors
 
@@ -107,3 +108,12 @@ def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     apart = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     scored = score_texts(docs, fit_language_model(docs.where(~apart)))
     return scored.select("doc_id", apart.alias("held_out"), *scored.columns[1:])
+
+
+def token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how well their links agree with the corpus."""
+    aligned = align_tokens(_table(spark, source_dir, "documents"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = stored(aligned.select("*", digest).drop("groups"))
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return rate_links(aligned, stored(pair_counts(aligned))).select("doc_id", *counts, "groups_sha256")

@@ -119,15 +119,15 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     end. Rows that repeat both id and text give one row.
     """
     seen = model.tokens.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
-    held = stored(_token_counts(docs))
+    held, once = stored(_token_counts(docs)), F.lit(1).alias("times")
     longest = stored(byte_costs(_coded_bytes(held).groupBy("node").agg(F.count(F.lit(1)).alias("held")), model))
-    spelt = looked_up_sums(_coded_bytes(held.select("token")), ["token"], "node", longest)
+    spelt = looked_up_sums(_coded_bytes(held.select("token", once)), ["token"], "node", longest)
     count = F.coalesce("count", F.lit(0))
     base = F.log10((count + UNSEEN) / (seen.tokens + UNSEEN * (seen.distinct + 1)))
     table = held.join(spelt, "token").join(model.tokens, "token", "left").select(
         "token", "held", F.lit(1).alias("n_tokens"), (count > 0).cast("long").alias("n_known"), base.alias("base_score"), F.col("log").alias("score"), (F.col("token") == "").cast("long").alias("ends")
     )
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _tokens("text"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _tokens("text"), once)
     sums = looked_up_sums(rows, ["doc_id", "text_hash"], "token", stored(table))
     whole = lambda c: (F.col(c) / F.col("ends")).cast("long").alias(c)
     return sums.select(
