@@ -96,7 +96,8 @@ def _align(rows: pa.RecordBatch, a: _Vocabulary, b: _Vocabulary, written: pa.Arr
     groups = pc.utf8_rtrim(pc.binary_join(pa.ListArray.from_arrays(offsets, written.take(pa.array(order))), ""), ";")
 
     # Between two ends, of whichever side, lies the overlap of one token of each side.
-    overlap = np.union1d(end_a, end_b)
+    overlap = np.sort(np.concatenate([end_a, end_b]), kind="stable")
+    overlap = overlap[np.diff(overlap, prepend=-1) > 0]
     links = {"text": text_a.take(at := pa.array(np.searchsorted(end_a, overlap))), "a": flat_a.take(at), "b": flat_b.take(pa.array(np.searchsorted(end_b, overlap)))}
     pairs = pa.table(links).group_by(["text", "a", "b"], use_threads=False).aggregate([([], "count_all")]).sort_by("text").combine_chunks()
     held = pa.array(np.cumsum([0, *_counted(pairs["text"].to_numpy(), n)]), pa.int32())
