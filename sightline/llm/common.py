@@ -34,26 +34,3 @@ def hashed_share(df: DataFrame, key: str, by: str, most: int) -> DataFrame:
     sizes = df.groupBy(by).agg(F.count(F.lit(1)).alias("_rows"))
     share = F.pmod(F.xxhash64(key), F.lit(1 << 30)) * F.col("_rows") < F.lit(most * (1 << 30))
     return df.join(F.broadcast(sizes.orderBy(F.desc("_rows")).limit(10_000)), by).where(share).drop("_rows")
-
-
-# Keys that make up more than one in so many rows are few enough to be known to every task.
-FREQUENT = 100_000
-
-
-def looked_up_sums(rows: DataFrame, by: list[str], key: str, table: DataFrame) -> DataFrame:
-    """Per ``by``, the sums over its ``rows`` of every value that ``table`` has for their ``key``.
-
-    A row counts as often as its ``times`` says. ``table`` has one row for each
-    ``key``, with the values and with ``held``, how often ``rows`` have the key in all.
-    A key that makes up at least one in ``FREQUENT``, of which there can't be more
-    than ``FREQUENT``, is looked up where the rows are. Only the others are shuffled,
-    so no task meets a crowd.
-    """
-    values = [c for c in table.columns if c not in (key, "held")]
-    total = table.agg(F.sum("held")).first()[0] or 0
-    often = F.col("held") * FREQUENT >= total
-    frequent, rare = F.broadcast(table.where(often).drop("held")), table.where(~often).drop("held")
-    near = rows.join(frequent, key)
-    far = rows.join(frequent.select(key), key, "left_anti").groupBy(*by, key).agg(F.sum("times").alias("times")).join(rare, key)
-    both = near.select(*by, "times", *values).union(far.select(*by, "times", *values))
-    return both.groupBy(*by).agg(*[F.sum(F.col(c) * F.col("times")).alias(c) for c in values])

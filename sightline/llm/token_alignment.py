@@ -19,15 +19,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.arrays import chunks
-from sightline.llm.common import looked_up_sums
+from sightline.llm.lookups import Keyed, looked_up_sums
 from sightline.llm.packing import load_encoder
 
-ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, a array<int>, b array<int>, times array<int>"
+ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, a array<int>, b array<int>, times array<int>"
 NO_IDS = np.zeros(0, np.int32)
 
 
@@ -117,11 +116,9 @@ def _align(rows: pa.RecordBatch, a: _Vocabulary, b: _Vocabulary, written: pa.Arr
 def _aligns(path_a: str, path_b: str) -> Callable:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = _byte_level(path_a), _pieces(path_b)
-        written, row = _written(a, b), TaskContext.get().partitionId() << 33
+        written = _written(a, b)
         for rows, _, _ in chunks(batches, "text"):
-            numbers = pa.array(np.arange(row, row + rows.num_rows))
-            row += rows.num_rows
-            yield pa.RecordBatch.from_pydict({"row": numbers, "doc_id": rows.column("doc_id"), **_align(rows, a, b, written)})
+            yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), **_align(rows, a, b, written)})
 
     return align
 
@@ -132,7 +129,7 @@ def align_tokens(docs: DataFrame, byte_level: str | None = None, pieces: str | N
     ``docs`` has ``doc_id`` and ``text``. The paths are by default those of
     ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in the folder that the
     environment variable TOKENIZER_DIR names. Both code the text after a space;
-    special tokens' names in texts are plain text. Returns for each row its number,
+    special tokens' names in texts are plain text. Returns for each row its
     ``doc_id``, counts of tokens, groups and links, ``groups`` (ids in order, as in
     ``1,2|3;4|5,6``), and the linked pairs ``a`` and ``b`` with their ``times``. A
     text that is null or empty, or that the tokens of either side don't give back,
@@ -156,13 +153,21 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     return counts.withColumn("best", F.col("held") == F.max("held").over(Window.partitionBy("b")))
 
 
+def _linked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[Keyed]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, 512):
+            rows = batch.slice(start, 512)
+            a, b, times = (rows.column(name).flatten().to_numpy().astype(np.int64) for name in ("a", "b", "times"))
+            offsets = np.append(0, np.cumsum(pc.list_value_length(rows.column("a")).to_numpy()))
+            yield rows, offsets, pa.array(a << 32 | b), times
+
+
 def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add to every row of ``aligned``: ``n_best``, its links that are the corpus's best for their ``b``, and ``count_sum``, their pairs' counts summed.
+    """The rows of ``aligned``, a stored table, without their pairs, but with how their links agree with the corpus.
 
-    Both tables must be stored, so that rows keep their numbers.
+    ``n_best`` counts the links that are the corpus's best for their ``b``, and
+    ``count_sum`` adds up how often the corpus holds each link's pair.
     """
-    pair = F.struct("a", "b").alias("pair")
-    links = aligned.select("row", F.explode(F.arrays_zip("a", "b", "times")).alias("link")).select("row", F.struct("link.a", "link.b").alias("pair"), "link.times")
-    table = counts.select(pair, "held", F.col("best").cast("long").alias("n_best"), F.col("held").alias("count_sum"))
-    rated = aligned.join(looked_up_sums(links, ["row"], "pair", table), "row", "left")
-    return rated.withColumns({c: F.coalesce(c, F.lit(0)).cast("long") for c in ("n_best", "count_sum")})
+    key = F.shiftleft(F.col("a").cast("long"), 32).bitwiseOR(F.col("b").cast("long"))
+    table = counts.select(key.alias("key"), "held", F.col("best").cast("long").alias("n_best"), F.col("held").alias("count_sum"))
+    return looked_up_sums(aligned, [c for c in aligned.columns if c not in ("a", "b", "times")], _linked_pairs, table)
