@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.plans import analyses, charts, communities, effort, explore, profiles, quality
+from sightline.plans import analyses, charts, communities, effort, explore, fieldwork, names, profiles, quality, visits
 from sightline.plans.cleaning import clean_observations, cleaned_values, drop_repeated_rows
 from sightline.plans.consolidate import consolidate
 from sightline.sources import tables
@@ -356,3 +356,42 @@ def community_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def observer_adjusted_richness(spark: SparkSession, source_dir: str) -> DataFrame:
     return communities.observer_adjusted_richness(_cleaned_values(spark, source_dir))
+
+
+# -- point counts, field work and names ------------------------------------------
+
+
+def species_gained_and_lost(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visits.species_gained_and_lost(_cleaned_values(spark, source_dir))
+
+
+def species_accumulation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visits.species_accumulation(_cleaned_values(spark, source_dir))
+
+
+def species_found_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visits.species_found_together(_cleaned_values(spark, source_dir))
+
+
+def watchlist_strongholds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visits.watchlist_strongholds(cleaned_observations(spark, source_dir))
+
+
+def effort_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fieldwork.effort_totals(_cleaned_values(spark, source_dir))
+
+
+def observer_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fieldwork.observer_sessions(cleaned_observations(spark, source_dir))
+
+
+def impossible_observer_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fieldwork.impossible_observer_times(cleaned_observations(spark, source_dir))
+
+
+def weather_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fieldwork.weather_quantiles(cleaned_observations(spark, source_dir))
+
+
+def likely_misspelt_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    return names.likely_misspelt_names(cleaned_observations(spark, source_dir))

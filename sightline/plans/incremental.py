@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,22 +19,13 @@ from sightline.plans.cleaning import add_unit_names, derive_fields, drop_repeate
 from sightline.plans.consolidate import consolidate
 from sightline.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, FOREST_SCHEMA, GRASSLAND_SCHEMA
 from sightline.sources.tables import read_declared
+from sightline.sources.versions import stored_or_empty
 
 LEDGER_SCHEMA = T.StructType().add("Location_Type", "string").add("Source_File", "string").add("run", "string")
 # What a raw row was, to recognise repeats in later workbooks; cleaning can make different raw rows equal.
 STORED_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("raw_digest", T.StringType()), T.StructField("run", T.StringType())])
 
 
-def stored_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The Parquet table at ``path``, or no rows where nothing is stored yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def loaded_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """The ledger: every loaded workbook, with its habitat and the run that loaded it."""
     return stored_or_empty(spark, f"{root.rstrip('/')}/loaded_workbooks", LEDGER_SCHEMA)

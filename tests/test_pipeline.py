@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from builders import forest, park_units
@@ -14,6 +16,7 @@ from sightline.plans.cleaning import clean_observations
 from sightline.plans.consolidate import consolidate
 from sightline.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from sightline.sources.sinks import read_csv, write_csv
+from sightline.sources.versions import current_version
 
 
 def test_cleaning_job_writes_partitioned_table_csv_and_report(spark, scratch):
@@ -21,16 +24,18 @@ def test_cleaning_job_writes_partitioned_table_csv_and_report(spark, scratch):
     out = os.path.join(scratch, "cleaning-job")
     stored = pipeline.run_cleaning_job(spark, src, out)
     assert stored.columns == CLEAN_COLUMNS
-    assert {"Location_Type=Forest", "Location_Type=Grassland"} <= set(os.listdir(os.path.join(out, "observations")))
-    assert any(d.startswith("Year=") for d in os.listdir(os.path.join(out, "observations", "Location_Type=Forest")))
+    folder = current_version(spark, out)
+    assert {"Location_Type=Forest", "Location_Type=Grassland"} <= set(os.listdir(os.path.join(folder, "observations")))
+    assert any(d.startswith("Year=") for d in os.listdir(os.path.join(folder, "observations", "Location_Type=Forest")))
     fresh = jobs.cleaned_observations(spark, src)
     assert stored.exceptAll(fresh).count() == 0 and fresh.exceptAll(stored).count() == 0
-    csv = read_csv(spark, os.path.join(out, "observations_csv"), CLEAN_SCHEMA)
+    csv = read_csv(spark, os.path.join(folder, "observations_csv"), CLEAN_SCHEMA)
     assert csv.exceptAll(stored).count() == 0 and stored.exceptAll(csv).count() == 0
-    saved = spark.read.parquet(os.path.join(out, "cleaning_report")).collect()
+    saved = spark.read.parquet(os.path.join(folder, "cleaning_report")).collect()
     assert [tuple(r) for r in saved] == [tuple(r) for r in jobs.cleaning_report(spark, src).collect()]
     again = pipeline.run_cleaning_job(spark, src, out)
-    assert again.count() == fresh.count()
+    assert again.count() == fresh.count() == pipeline.read_cleaned(spark, out).count()
+    assert current_version(spark, out) != folder and stored.count() == fresh.count(), "the earlier version stays readable"
 
 
 def test_suites_save_each_result_once(spark, scratch):
@@ -42,10 +47,28 @@ def test_suites_save_each_result_once(spark, scratch):
     charts_root = os.path.join(scratch, "charts")
     chart_counts = {r.chart_name: r.chart_rows for r in pipeline.chart_dataset_export(spark, src, charts_root).collect()}
     assert chart_counts == {name: fn(obs).count() for name, fn in charts.CHARTS.items()}
-    saved = spark.read.parquet(os.path.join(charts_root, "chart_disturbance_crosstab"))
+    saved = spark.read.parquet(os.path.join(current_version(spark, charts_root), "chart_disturbance_crosstab"))
     assert saved.columns == ["Disturbance", "Forest", "Grassland"]
 
 
+def test_a_release_holds_every_dataset_and_appears_as_a_whole(spark, scratch, monkeypatch):
+    src, root = data_dir("sf0.001"), os.path.join(scratch, "release")
+    counts = {r.dataset: r.dataset_rows for r in pipeline.publish_survey_release(spark, src, root).collect()}
+    folder = current_version(spark, root)
+    assert len(counts) == 29 and counts == {name: spark.read.parquet(f"{folder}/{name}").count() for name in os.listdir(folder)}
+    obs = jobs.cleaned_observations(spark, src)
+    assert counts["clean_survey_observations"] == obs.count() and counts["cleaning_report"] == 1
+    saved = spark.read.parquet(f"{folder}/diversity_by_habitat").collect()
+    assert sorted(map(tuple, saved)) == sorted(map(tuple, analyses.diversity_by_habitat(obs).collect()))
+    with monkeypatch.context() as stopped:
+        stopped.setitem(charts.CHARTS, "chart_watchlist", lambda obs: obs.select(F.raise_error(F.lit("stopped for the test")).alias("x")))
+        with pytest.raises(PySparkException):
+            pipeline.publish_survey_release(spark, src, root)
+    assert current_version(spark, root) == folder
+    assert {r.dataset: r.dataset_rows for r in pipeline.publish_survey_release(spark, src, root).collect()} == counts
+    assert current_version(spark, root) != folder
+
+
 def test_csv_export_keeps_whitespace_quotes_and_empty_strings(spark, scratch):
     rows = [
         {"Sky": '  clouds, "thick"  ', "Visit": 1},

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import time
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from builders import forest, grassland, park_units
 from sightline.plans import incremental
 from sightline.sources.sinks import read_csv, write_csv, write_table
 from sightline.sources.tables import SchemaMismatch, read_declared
+from sightline.sources.versions import current_version, new_version
 from sightline.schema import FOREST_SCHEMA
 from sightline.streaming import cleaning as streaming
 
@@ -30,10 +32,21 @@ def test_text_like_the_null_marker_survives_csv(spark, tmp_path):
 
 
 def test_a_failed_run_leaves_the_stored_table(spark, tmp_path):
-    write_table(spark.range(3), f"{tmp_path}/t")
+    def store(rows):
+        with new_version(spark, f"{tmp_path}/t") as folder:
+            write_table(rows, f"{folder}/rows")
+
+    stored = lambda: spark.read.parquet(f"{current_version(spark, f'{tmp_path}/t')}/rows").count()
+    with pytest.raises(FileNotFoundError):
+        stored()
+    store(spark.range(3))
     with pytest.raises(PySparkException):
-        write_table(spark.range(3).withColumn("x", F.raise_error(F.lit("stopped for the test"))), f"{tmp_path}/t")
-    assert spark.read.parquet(f"{tmp_path}/t").count() == 3
+        store(spark.range(4).withColumn("x", F.raise_error(F.lit("stopped for the test"))))
+    assert stored() == 3
+    store(spark.range(5))
+    assert stored() == 5
+    written = [f for _, _, names in os.walk(tmp_path) for f in names if f.startswith("part-") and f.endswith(".parquet")]
+    assert sum(pq.read_metadata(os.path.join(d, f)).num_rows for d, _, names in os.walk(tmp_path) for f in names if f in written) == 3 + 5 + 2, "rows are written once"
 
 
 def test_an_undeclared_column_in_one_file_is_an_error(spark, tmp_path):
