@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.plans import analyses, charts, communities, effort, explore, fieldwork, names, profiles, quality, visits
+from sightline.plans import analyses, charts, communities, effort, explore, fieldwork, names, occupancy, profiles, quality, visits
 from sightline.plans.cleaning import clean_observations, cleaned_values, drop_repeated_rows
 from sightline.plans.consolidate import consolidate
 from sightline.sources import tables
@@ -395,3 +395,7 @@ def weather_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def likely_misspelt_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return names.likely_misspelt_names(cleaned_observations(spark, source_dir))
+
+
+def detection_corrected_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return occupancy.detection_corrected_occupancy(_cleaned_values(spark, source_dir))

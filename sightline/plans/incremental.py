@@ -18,7 +18,7 @@ from sightline.operators.sets import row_digest
 from sightline.plans.cleaning import add_unit_names, derive_fields, drop_repeated_rows
 from sightline.plans.consolidate import consolidate
 from sightline.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, FOREST_SCHEMA, GRASSLAND_SCHEMA
-from sightline.sources.tables import read_declared
+from sightline.sources.tables import Landing, read_declared
 from sightline.sources.versions import stored_or_empty
 
 LEDGER_SCHEMA = T.StructType().add("Location_Type", "string").add("Source_File", "string").add("run", "string")
@@ -45,6 +45,8 @@ def append_new_workbooks(spark: SparkSession, forest: str, grassland: str, park_
     batch cleaning's rule. Returns the stored table. One run at a time.
     """
     root = root.rstrip("/")
+    for folder, schema in ((forest, FOREST_SCHEMA), (grassland, GRASSLAND_SCHEMA)):
+        Landing(spark, folder, schema)
     raw = consolidate({"Forest": read_declared(spark, forest, FOREST_SCHEMA), "Grassland": read_declared(spark, grassland, GRASSLAND_SCHEMA)})
     new = raw.join(loaded_workbooks(spark, root), ["Location_Type", "Source_File"], "left_anti")
     run = uuid.uuid4().hex

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -36,16 +40,39 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     """Read Parquet with a declared schema, after checking the columns of all its files.
 
     The check reads only file footers; the data is then scanned with the
-    declared schema so no inference pass runs over the rows.
+    declared schema so no inference pass runs over the rows. A folder without
+    files has no rows.
     """
-    check_files(spark, path, schema)
+    check_files(spark, [path], schema)
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
-def check_files(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Fail if any Parquet file under ``path`` holds a column outside the declared schema."""
-    found = spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true").parquet(path)
-    check_columns(found.columns, schema, path)
+def check_files(spark: SparkSession, paths: list[str], schema: T.StructType) -> None:
+    """Fail if any Parquet file under ``paths`` holds a column outside the declared schema."""
+    try:
+        found = spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true").parquet(*paths)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return
+    check_columns(found.columns, schema, ", ".join(paths))
+
+
+class Landing:
+    """A folder where files of one schema arrive, in subfolders or not. It is made if it doesn't exist."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.path, self.schema, self.checked = path, schema, set()
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+
+    def check_arrivals(self, spark: SparkSession) -> None:
+        """Fail if a file that has arrived since the last check holds an undeclared column."""
+        arrived = spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.path).inputFiles()
+        new = sorted(set(arrived) - self.checked)
+        if new:
+            # The names come encoded as addresses; as paths, they must not be taken for patterns.
+            check_files(spark, [re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(name)) for name in new], self.schema)
+            self.checked.update(new)
 
 
 def read_forest(spark: SparkSession, source_dir: str) -> DataFrame:

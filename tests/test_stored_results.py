@@ -77,6 +77,39 @@ def test_streams_take_late_files_and_refuse_undeclared_columns(spark, tmp_path):
         run()
 
 
+def test_streams_start_before_every_habitat_has_files(spark, tmp_path):
+    folders = streaming.Landing(f"{tmp_path}/forest", f"{tmp_path}/grassland")
+
+    def run(start, name):
+        start(spark, folders, park_units(spark), f"{tmp_path}/{name}", f"{tmp_path}/{name}-check", available_now=True, state_partitions=2).awaitTermination()
+
+    os.mkdir(folders.forest)
+    forest(spark, {}).coalesce(1).write.parquet(f"{folders.forest}/first")
+    load = lambda: incremental.append_new_workbooks(spark, folders.forest, folders.grassland, park_units(spark), f"{tmp_path}/table").count()
+    for rows in (1, 2):
+        run(streaming.start_clean_observations, "clean")
+        run(streaming.start_daily_volume, "daily")
+        run(streaming.start_silent_units, "silent")
+        assert streaming.read_cleaned_sink(spark, f"{tmp_path}/clean").count() == rows == load()
+        assert spark.read.parquet(f"{tmp_path}/daily/daily_volume").agg(F.sum("count")).first()[0] == rows
+        assert streaming.read_silent_units(spark, f"{tmp_path}/silent").count() == 4 - rows
+        grassland(spark, {}).coalesce(1).write.mode("overwrite").parquet(f"{folders.grassland}/first [1] {{a}}")
+
+
+def test_a_running_stream_stores_nothing_of_a_file_with_an_undeclared_column(spark, tmp_path):
+    folders = streaming.Landing(f"{tmp_path}/forest", f"{tmp_path}/grassland")
+    query = streaming.start_clean_observations(spark, folders, park_units(spark), f"{tmp_path}/out", f"{tmp_path}/check", interval="1 second", state_partitions=2)
+    forest(spark, {}).coalesce(1).write.parquet(f"{folders.forest}/first")
+    stored = lambda: streaming.read_cleaned_sink(spark, f"{tmp_path}/out").count()
+    deadline = time.time() + 120
+    while not stored() and time.time() < deadline:
+        time.sleep(1)
+    forest(spark, {}, {"Visit": 2}).withColumn("Extra", F.lit(1)).coalesce(1).write.parquet(f"{folders.forest}/extra")
+    with pytest.raises(PySparkException, match="Extra"):
+        query.awaitTermination(120)
+    assert not query.isActive and stored() == 1
+
+
 def test_workbooks_load_once_even_after_a_stop(spark, tmp_path, monkeypatch):
     load = lambda: incremental.append_new_workbooks(spark, f"{tmp_path}/forest", f"{tmp_path}/grassland", park_units(spark), f"{tmp_path}/table").count()
     _landing(spark, tmp_path, "first", {"Plot_Name": "A"})
