@@ -35,7 +35,6 @@ from sightline.llm.common import stored
 WINDOW = 1024
 SHARD_TOKENS = 1_000_000
 PLACE_TERMS = 8
-CACHED_WORDS = 300_000
 # BM25's usual constants: how soon repeats of a term stop counting, and how far length counts against a document.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
@@ -58,56 +57,28 @@ def load_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
-class _WordTokens(dict):
-    """Ids, as bytes, of words that follow a space. Words recur, so most are looked up, not encoded."""
-
-    def __init__(self, encoder: tiktoken.Encoding):
-        super().__init__()
-        self.encoder = encoder
-        self.added = encoder.special_tokens_set
-
-    def ids(self, text: str) -> bytes:
-        return np.array(self.encoder.encode_ordinary(text), "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self[word] = self.ids(" " + word)
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        if any(token in text for token in self.added):
-            return np.array(self.encoder.encode(text, allowed_special="all"), "<u4").tobytes()
-        # Only runs of spaces and no-break spaces have tokens that span a single space and what is before it;
-        # longer runs of spaces are split by what follows them.
-        if "  " in text or " \u00a0 " in text:
-            return self.ids(text)
-        words = text.split(" ")
-        return self.ids(words[0]) + b"".join(map(self.__getitem__, words[1:]))
-
-
-def _tokenizes(path: str, end: int) -> Callable:
+def _tokenizes(path: str, end: int, width: str) -> Callable:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, last = _WordTokens(load_encoder(path)), np.array([end], "<u4").tobytes()
+        encoder = load_encoder(path)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 rows = batch.slice(start, 256)
-                ids = [words.encode(text or "") + last for text in rows.column("text").to_pylist()]
+                ids = [np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end).astype(width).tobytes() for text in rows.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "tokens"])
 
     return tokenize
 
 
-def tokenize_documents(docs: DataFrame, tokenizer: str, end: int = 0) -> DataFrame:
-    """``doc_id`` and ``tokens``: unsigned little-endian 32-bit ids, closed by ``end``. A null text counts as empty."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_tokenizes(tokenizer, end), "doc_id long, tokens binary")
+def tokenize_documents(docs: DataFrame, tokenizer: str, width: str, end: int = 0) -> DataFrame:
+    """``doc_id`` and ``tokens``: ids of the numpy type ``width``, closed by ``end``. A null text counts as empty."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_tokenizes(tokenizer, end, width), "doc_id long, tokens binary")
 
 
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _document_counts(batches: Iterator[pa.RecordBatch], width: str) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1, np.int64)
     for batch in batches:
         for tokens in batch.column("tokens"):
-            held = np.unique(np.frombuffer(tokens.as_buffer(), "<u4"))
+            held = np.unique(np.frombuffer(tokens.as_buffer(), width))
             if held[-1] >= len(counts):
                 counts = np.append(counts, np.zeros(int(held[-1]) + 1 - len(counts), np.int64))
             counts[held] += 1
@@ -115,7 +86,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], names=["token", "documents"])
 
 
-def _placed(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, held: np.ndarray, mean: float) -> Iterator[pa.RecordBatch]:
+def _placed(batches: Iterator[pa.RecordBatch], width: str, rarity: np.ndarray, held: np.ndarray, mean: float) -> Iterator[pa.RecordBatch]:
     """Add ``place``: the document's best terms that others hold too, by how common they are, and a running number that tells equals apart."""
     common = np.empty(len(held), np.int64)
     common[np.argsort(-held, kind="stable")] = np.arange(len(held))
@@ -123,7 +94,7 @@ def _placed(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, held: np.ndar
     for batch in batches:
         places, sizes = np.full((batch.num_rows, PLACE_TERMS + 1), NO_TERM, ">u4"), []
         for place, tokens in zip(places, batch.column("tokens"), strict=True):
-            ids = np.frombuffer(tokens.as_buffer(), "<u4")
+            ids = np.frombuffer(tokens.as_buffer(), width)
             terms, counts = np.unique(ids, return_counts=True)
             weight = np.where(held[terms] > 1, _weights(rarity[terms], counts, len(ids) / mean), 0)
             best = np.argsort(-weight, kind="stable")[:PLACE_TERMS]
@@ -168,7 +139,7 @@ class _Index:
         return self.matrix @ (self.matrix[row] > 0).astype(np.float32) + np.bincount(self.rows[places], self.weights[places], minlength=len(self.terms))
 
 
-def _pack(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, mean: float, last: bool) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], width: str, rarity: np.ndarray, mean: float, last: bool) -> Iterator[pa.RecordBatch]:
     """Pieces of full windows and, with their ``tokens``, documents that wait for the last round; that one leaves none."""
     sequence = TaskContext.get().partitionId() << 32 | last << 31
     filled = 0
@@ -186,7 +157,7 @@ def _pack(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, mean: float, la
             nonlocal sequence, filled
             doc, done = docs[row], sizes[row] - left[row]
             part = doc["tokens"][done : done + WINDOW - filled]
-            rows.append((doc["doc_id"], doc["start"] + int(done), len(part), zlib.crc32(part.tobytes()), doc["doc_tokens"], sequence, filled, None, None))
+            rows.append((doc["doc_id"], doc["start"] + int(done), len(part), zlib.crc32(part.astype("<u4").tobytes()), doc["doc_tokens"], sequence, filled, None, None))
             left[row] -= len(part)
             filled += len(part)
             if filled == WINDOW:
@@ -234,7 +205,7 @@ def _pack(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, mean: float, la
     docs, size = [], 0
     for batch in batches:
         for doc in batch.to_pylist():
-            docs.append(doc | {"tokens": np.frombuffer(doc["tokens"], "<u4")})
+            docs.append(doc | {"tokens": np.frombuffer(doc["tokens"], width)})
             size += len(docs[-1]["tokens"])
             if size >= SHARD_TOKENS:
                 shard(docs)
@@ -257,16 +228,20 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     null texts are one token; rows repeated under one id are packed each.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokens = stored(tokenize_documents(docs, tokenizer))
-    counts = tokens.mapInArrow(_document_counts, "token long, documents long").groupBy("token").agg(F.sum("documents").alias("documents")).toPandas()
+    # Ids take two bytes where the vocabulary allows it.
+    width = "<u2" if load_encoder(tokenizer).max_token_value < 1 << 16 else "<u4"
+    tokens = stored(tokenize_documents(docs, tokenizer, width))
+    counts = tokens.mapInArrow(partial(_document_counts, width=width), "token long, documents long").groupBy("token").agg(F.sum("documents").alias("documents")).toPandas()
     held = np.zeros(int(counts["token"].max()) + 1 if len(counts) else 1)
     held[counts["token"]] = counts["documents"]
-    total = tokens.agg(F.count(F.lit(1)).alias("documents"), F.avg(F.length("tokens") / 4).alias("length")).first()
+    total = tokens.agg(F.count(F.lit(1)).alias("documents"), F.avg(F.length("tokens") / np.dtype(width).itemsize).alias("length")).first()
     rarity, mean = np.log1p((total.documents - held + 0.5) / (held + 0.5)), total.length or 1.0
 
-    waiting = tokens.mapInArrow(partial(_placed, rarity=rarity, held=held, mean=mean), "doc_id long, start long, doc_tokens long, place binary, tokens binary")
+    # Sorting by range reads its input twice, so places are stored.
+    placed = partial(_placed, width=width, rarity=rarity, held=held, mean=mean)
+    waiting = stored(tokens.mapInArrow(placed, "doc_id long, start long, doc_tokens long, place binary, tokens binary"))
     schema = ", ".join(f"{name} long" for name in PIECE) + ", place binary, tokens binary"
-    near, rest = (partial(_pack, rarity=rarity, mean=mean, last=last) for last in (False, True))
+    near, rest = (partial(_pack, width=width, rarity=rarity, mean=mean, last=last) for last in (False, True))
     packed = stored(waiting.repartitionByRange("place").sortWithinPartitions("place").mapInArrow(near, schema))
     waiting = packed.where("tokens is not null").select(*waiting.columns)
     others = waiting.repartitionByRange("place").sortWithinPartitions("place").mapInArrow(rest, schema)
