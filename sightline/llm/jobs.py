@@ -83,9 +83,9 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many words of every document the weighted mix of sources takes."""
+    """How many words of every document the weighted mix of sources takes, and the output shards that drew them."""
     drawn = draw_mixture(_table(spark, source_dir, "documents").select("doc_id", "text", "source"))
-    return drawn.groupBy("doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken"))
+    return drawn.groupBy("doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken"), F.sort_array(F.collect_set("shard")).alias("shards"))
 
 
 def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -78,7 +78,8 @@ def draw_mixture(docs: DataFrame, seed: int = 1) -> DataFrame:
     ``size`` (words), ``source_size``, ``target`` (the source's), ``copy`` (from
     0), ``words`` (those taken: all, but for the last document of a source) and
     ``shard``. A document not taken has one row with no ``shard`` and 0 words.
-    The same input gives the same mix.
+    The same input gives the same mix. A null text has no words and is never taken. Repeated
+    rows are documents of their own, and rows without an id are told apart by their texts.
 
     The driver holds one row per source.
     """
@@ -97,7 +98,7 @@ def draw_mixture(docs: DataFrame, seed: int = 1) -> DataFrame:
         [(i, r.source, r.size, t, g, max(1, -(-r.rows // RUN_DOCUMENTS))) for i, (r, t, g) in enumerate(zip(sources, targets, goals, strict=True))],
         "_source int, _name string, source_size long, target double, _goal long, _runs int",
     )
-    placed = sized.join(catalogue, sized.source.eqNullSafe(catalogue._name)).withColumn("_order", F.xxhash64(F.lit(seed), "doc_id")).withColumn("_run", F.pmod("_order", "_runs").cast("int"))
+    placed = sized.join(catalogue, sized.source.eqNullSafe(catalogue._name)).withColumn("_order", F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))).withColumn("_run", F.pmod("_order", "_runs").cast("int"))
     runs = placed.groupBy("_source", "_run").agg(F.sum("size").alias("_words"))
     runs = runs.withColumn("_before", F.sum("_words").over(Window.partitionBy("_source").orderBy("_run")) - F.col("_words")).drop("_words")
     within = Window.partitionBy("_source", "_run").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
@@ -117,7 +118,9 @@ def draw_mixture(docs: DataFrame, seed: int = 1) -> DataFrame:
                 yield pd.DataFrame({"_source": source, "_block": place, "shard": np.full(len(source), shard)})
 
     dealt = spark.range(shards).mapInPandas(quotas, "_source int, _block long, shard long")
-    return taken.join(dealt, ["_source", "_block"], "left").select(*sized.columns, "source_size", "target", "copy", "words", "shard")
+    # Only what a shard has drawn is taken.
+    words = F.when(F.col("shard").isNotNull(), F.col("words")).otherwise(0).alias("words")
+    return taken.join(dealt, ["_source", "_block"], "left").select(*sized.columns, "source_size", "target", "copy", words, "shard")
 
 
 def mix_documents(docs: DataFrame, seed: int = 1) -> DataFrame:

@@ -12,8 +12,9 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from sightline.llm import quality, repeated_passages
+from sightline.llm import mixing, quality, repeated_passages
 from sightline.llm.chat_format import CONTROLS, chat_digests, chat_records, escape, format_chats, read_turns, unescape
 from sightline.llm.common import held_out
 from sightline.llm.language import fit_languages, identify_languages
@@ -168,6 +169,15 @@ def test_the_mix_meets_its_targets_and_repeats_itself(spark):
     assert mix_documents(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_the_mix_takes_only_what_its_shards_draw(spark, monkeypatch):
+    docs = _docs(spark, _texts()).withColumn("doc_id", F.when(F.col("doc_id") % 2 == 0, F.col("doc_id")))
+    drawn = draw_mixture(docs).collect()
+    assert sorted(map(repr, drawn)) == sorted(map(repr, draw_mixture(docs.repartition(5, "text")).collect()))
+    assert all((r.shard is None) == (r.words == 0) for r in drawn if r.size)
+    monkeypatch.setattr(mixing, "shard_blocks", lambda shard, shards, blocks, seed: (np.zeros_like(blocks), np.zeros_like(blocks)))
+    assert {r.words for r in draw_mixture(docs).collect()} == {0}
+
+
 def test_quality_scores_follow_the_labels_not_the_sample(spark, monkeypatch):
     """Texts say nothing about quality here, so the mean score is the share of good labels: nine in ten."""
     monkeypatch.setattr(quality, "SAMPLE_DOCUMENTS", 100)
