@@ -20,6 +20,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -35,6 +36,8 @@ from sightline.llm.common import stored
 WINDOW = 1024
 SHARD_TOKENS = 1_000_000
 PLACE_TERMS = 8
+# Parts of the corpus that are sorted apart from each other; each may be sorted by a task of its own.
+RANGES = 2000
 # BM25's usual constants: how soon repeats of a term stop counting, and how far length counts against a document.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
@@ -78,7 +81,8 @@ def _document_counts(batches: Iterator[pa.RecordBatch], width: str) -> Iterator[
     counts = np.zeros(1, np.int64)
     for batch in batches:
         for tokens in batch.column("tokens"):
-            held = np.unique(np.frombuffer(tokens.as_buffer(), width))
+            held = np.sort(np.frombuffer(tokens.as_buffer(), width))
+            held = held[np.append(True, held[1:] != held[:-1])]
             if held[-1] >= len(counts):
                 counts = np.append(counts, np.zeros(int(held[-1]) + 1 - len(counts), np.int64))
             counts[held] += 1
@@ -106,6 +110,13 @@ def _placed(batches: Iterator[pa.RecordBatch], width: str, rarity: np.ndarray, h
         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "doc_tokens", "place", "tokens"])
 
 
+def _in_ranges(batches: Iterator[pa.RecordBatch], placed: Callable, borders: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """Add ``part``, the range of places that a document falls in."""
+    for batch in placed(batches):
+        parts = [bisect_right(borders, place) for place in batch.column("place").to_pylist()]
+        yield batch.append_column("part", pa.array(parts, pa.int32()))
+
+
 def _weights(rarity: np.ndarray, count: np.ndarray, length: np.ndarray | float) -> np.ndarray:
     """BM25 of terms in documents whose ``length`` is relative to the mean."""
     return rarity * count * (SATURATION + 1) / (count + SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * length))
@@ -237,12 +248,16 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     total = tokens.agg(F.count(F.lit(1)).alias("documents"), F.avg(F.length("tokens") / np.dtype(width).itemsize).alias("length")).first()
     rarity, mean = np.log1p((total.documents - held + 0.5) / (held + 0.5)), total.length or 1.0
 
-    # Sorting by range reads its input twice, so places are stored.
     placed = partial(_placed, width=width, rarity=rarity, held=held, mean=mean)
-    waiting = stored(tokens.mapInArrow(placed, "doc_id long, start long, doc_tokens long, place binary, tokens binary"))
+    columns = "doc_id long, start long, doc_tokens long, place binary, tokens binary"
+    # A sample of places divides the corpus into ranges; documents are placed only once.
+    share = min(1.0, 20 * RANGES / max(total.documents, 1))
+    sample = sorted(bytes(r.place) for r in tokens.sample(share, seed=1).mapInArrow(placed, columns).select("place").collect())
+    borders = sample[:: -(-len(sample) // RANGES) or 1]
+    waiting = tokens.mapInArrow(partial(_in_ranges, placed=placed, borders=borders), f"{columns}, part int")
     schema = ", ".join(f"{name} long" for name in PIECE) + ", place binary, tokens binary"
     near, rest = (partial(_pack, width=width, rarity=rarity, mean=mean, last=last) for last in (False, True))
-    packed = stored(waiting.repartitionByRange("place").sortWithinPartitions("place").mapInArrow(near, schema))
-    waiting = packed.where("tokens is not null").select(*waiting.columns)
+    packed = stored(waiting.repartition("part").drop("part").sortWithinPartitions("place").mapInArrow(near, schema))
+    waiting = packed.where("tokens is not null").select("doc_id", "start", "doc_tokens", "place", "tokens")
     others = waiting.repartitionByRange("place").sortWithinPartitions("place").mapInArrow(rest, schema)
     return packed.where("tokens is null").union(others).select(*PIECE)
