@@ -98,7 +98,8 @@ def draw_mixture(docs: DataFrame, seed: int = 1) -> DataFrame:
         [(i, r.source, r.size, t, g, max(1, -(-r.rows // RUN_DOCUMENTS))) for i, (r, t, g) in enumerate(zip(sources, targets, goals, strict=True))],
         "_source int, _name string, source_size long, target double, _goal long, _runs int",
     )
-    placed = sized.join(catalogue, sized.source.eqNullSafe(catalogue._name)).withColumn("_order", F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))).withColumn("_run", F.pmod("_order", "_runs").cast("int"))
+    ordered = sized.withColumn("_order", F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))))
+    placed = ordered.join(catalogue, ordered.source.eqNullSafe(catalogue._name)).withColumn("_run", F.pmod("_order", "_runs").cast("int"))
     runs = placed.groupBy("_source", "_run").agg(F.sum("size").alias("_words"))
     runs = runs.withColumn("_before", F.sum("_words").over(Window.partitionBy("_source").orderBy("_run")) - F.col("_words")).drop("_words")
     within = Window.partitionBy("_source", "_run").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
