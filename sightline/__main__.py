@@ -3,6 +3,7 @@
     python -m sightline clean   --source DIR --out DIR
     python -m sightline suite   --source DIR --out DIR
     python -m sightline charts  --source DIR --out DIR
+    python -m sightline release --source DIR --out DIR
     python -m sightline ingest  --forest DIR --grassland DIR --out DIR
     python -m sightline sql     --source DIR --query "SELECT ... FROM bird_observations"
 
@@ -21,7 +22,7 @@ from sightline.session import build_session
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="sightline")
-    parser.add_argument("command", choices=["clean", "suite", "charts", "ingest", "sql"])
+    parser.add_argument("command", choices=["clean", "suite", "charts", "release", "ingest", "sql"])
     parser.add_argument("--source")
     parser.add_argument("--out")
     parser.add_argument("--forest")
@@ -37,6 +38,8 @@ def main(argv: list[str] | None = None) -> None:
         pipeline.eda_query_suite(spark, args.source, args.out).show(truncate=False)
     elif args.command == "charts":
         pipeline.chart_dataset_export(spark, args.source, args.out).show(truncate=False)
+    elif args.command == "release":
+        pipeline.publish_survey_release(spark, args.source, args.out).show(40, truncate=False)
     elif args.command == "ingest":
         pipeline.ingest_survey_workbooks(spark, args.forest, args.grassland, args.out).groupBy(
             "Location_Type"
