@@ -31,6 +31,7 @@ def stored(df: DataFrame) -> DataFrame:
 
 def hashed_share(df: DataFrame, key: str, by: str, most: int) -> DataFrame:
     """About ``most`` rows of every value of ``by``, or all where there are fewer: the same rows on every run."""
-    sizes = df.groupBy(by).agg(F.count(F.lit(1)).alias("_rows"))
+    # Stored, so that the planner knows the size of this table and joins accordingly.
+    large = stored(df.groupBy(by).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > most))
     share = F.pmod(F.xxhash64(key), F.lit(1 << 30)) * F.col("_rows") < F.lit(most * (1 << 30))
-    return df.join(F.broadcast(sizes.orderBy(F.desc("_rows")).limit(10_000)), by).where(share).drop("_rows")
+    return df.join(large, by, "left").where(F.col("_rows").isNull() | share).drop("_rows")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sightline.llm.common import stored
 from sightline.llm.components import connected_components
-from sightline.llm.vectors import block_count, block_of, comparable_vectors, cosines, matrix
+from sightline.llm.vectors import block_count, comparable_vectors, cosines, matrix, with_blocks
 
 LINES = 24
 RECALL = 0.998
@@ -107,8 +107,8 @@ def _linked(pdf: pd.DataFrame, cosine: float) -> pd.DataFrame:
 def vector_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     """Count every vector's near-duplicates and group those linked directly or through others.
 
-    ``vectors`` has ``vec_id`` (unique) and ``embedding``. Returns ``vec_id``,
-    ``n_links``, ``component_id`` (the smallest id of the group) and ``kept``.
+    ``vectors`` has ``vec_id`` (unique) and ``embedding``. Vectors are compared
+    with those of their own size. Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id of the group) and ``kept``.
     Vectors without a direction link with nothing. Rows are compared in pairs
     of blocks of bounded size and only totals leave a task, so a large group of
     copies costs no more than other rows; the work grows with the square of
@@ -116,11 +116,10 @@ def vector_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     """
     usable = stored(comparable_vectors(vectors))
     blocks = block_count(usable.count())
-    mine, every = F.col("block"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    placed = usable.withColumn("block", block_of(blocks)).withColumn("other", every)
-    pairs = placed.select("vec_id", "embedding", "block", F.least(mine, "other").alias("first"), F.greatest(mine, "other").alias("second"))
-    spread = pairs.repartition(max(blocks * (blocks + 1) // 2, 1), "first", "second")
-    linked = stored(spread.groupBy("first", "second").applyInPandas(lambda pdf: _linked(pdf, cosine), "vec_id long, n_links long, hub long"))
+    placed = with_blocks(usable).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pairs = placed.select("vec_id", "embedding", "size", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+    spread = pairs.repartition(blocks * (blocks + 1) // 2, "size", "first", "second")
+    linked = stored(spread.groupBy("size", "first", "second").applyInPandas(lambda pdf: _linked(pdf, cosine), "vec_id long, n_links long, hub long"))
     groups = connected_components(linked.select(F.col("vec_id").alias("a"), F.col("hub").alias("b")))
     counts = linked.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     out = vectors.select("vec_id").join(counts, "vec_id", "left").join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")

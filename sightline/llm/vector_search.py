@@ -6,8 +6,8 @@ and each is indexed. Codes within Hamming distance r must agree with the query t
 within r // m bits in one of m substrings, so probing the substring indexes finds
 all of them; these are reranked by exact cosine.
 
-Rotation and radius are fitted on at most ``SAMPLE_ROWS`` vectors. Every vector
-is indexed.
+Rotation and radius are fitted on about ``SAMPLE_ROWS`` vectors of each size. Every
+vector is indexed, with those of its own size.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sightline.llm.common import stored
-from sightline.llm.vectors import BLOCK_ROWS, block_count, block_of, comparable_vectors, cosines, matrix
+from sightline.llm.common import hashed_share, stored
+from sightline.llm.vectors import block_count, block_of, comparable_vectors, cosines, matrix, with_blocks
 
 SAMPLE_ROWS = 10_000
 SAMPLE_QUERIES = 300
@@ -61,23 +61,33 @@ def fit_codes(sample: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
 
 
 class _SubstringIndex:
-    """For each substring, its values in order and the rows that hold them."""
+    """For each substring, its values in order and, after one another, the rows that hold each."""
 
     def __init__(self, codes: np.ndarray):
         self.codes = codes
-        self.tables = [np.unique(codes[:, m], return_inverse=True) for m in range(codes.shape[1])]
+        self.tables = []
+        for column in codes.T:
+            values, sizes = np.unique(column, return_counts=True)
+            self.tables.append((values, np.argsort(column, kind="stable"), np.cumsum(sizes) - sizes, sizes))
+
+    def probe(self, code: np.ndarray, radius: int) -> np.ndarray:
+        """Rows that agree with the code in one substring to within its share of the radius."""
+        found = []
+        for own, (values, rows, first, sizes) in zip(code, self.tables, strict=True):
+            near = np.flatnonzero(np.bitwise_count(values ^ own) <= radius // len(self.tables))
+            held = sizes[near]
+            found.append(rows[np.repeat(first[near] - np.cumsum(held) + held, held) + np.arange(held.sum())])
+        return np.concatenate(found)
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
-        """Every row whose code differs in at most ``radius`` bits."""
-        found = np.zeros(len(self.codes), bool)
-        for m, (values, holder) in enumerate(self.tables):
-            found |= (np.bitwise_count(values ^ code[m]) <= radius // len(self.tables))[holder]
-        rows = np.flatnonzero(found)
-        return rows[_distances(self.codes[rows], code) <= radius]
+        """Every row whose code differs in at most ``radius`` bits, in order."""
+        rows = self.probe(code, radius)
+        rows = rows[_distances(self.codes[rows], code) <= radius]
+        return np.unique(rows)
 
 
-def _search(pdf: pd.DataFrame, model: tuple[np.ndarray, np.ndarray, int], k: int) -> pd.DataFrame:
-    centre, turn, radius = model
+def _search(pdf: pd.DataFrame, models: dict[int, tuple[np.ndarray, np.ndarray, int]], k: int) -> pd.DataFrame:
+    centre, turn, radius = models[pdf["size"].iat[0]]
     queries, rows = pdf[pdf["asks"]], pdf[~pdf["asks"]].sort_values("vec_id", kind="stable")
     ids, vectors = rows["vec_id"].to_numpy(), matrix(rows["embedding"])
     out = []
@@ -95,8 +105,8 @@ def _search(pdf: pd.DataFrame, model: tuple[np.ndarray, np.ndarray, int], k: int
     return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
 
-def _each(n: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+def _each(n: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n - 1))
 
 
 def nearest_vectors(vectors: DataFrame, asks: Column, k: int = 5) -> DataFrame:
@@ -108,14 +118,14 @@ def nearest_vectors(vectors: DataFrame, asks: Column, k: int = 5) -> DataFrame:
     of the index holds fewer than ``k`` codes within the radius, the whole
     block is ranked.
     """
-    usable = stored(comparable_vectors(vectors).withColumn("asks", F.coalesce(asks, F.lit(False))))
-    sample = usable.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).select("embedding").toPandas()
-    model = fit_codes(matrix(sample["embedding"]), k) if len(sample) else None
-    queries = usable.where("asks")
-    blocks, parts = block_count(usable.count()), -(-max(queries.count(), 1) // BLOCK_ROWS)
-    index = usable.select("vec_id", "embedding", F.lit(False).alias("asks"), block_of(blocks).alias("block"), _each(parts).alias("part"))
-    asked = queries.select("vec_id", "embedding", "asks", _each(blocks).alias("block"), block_of(parts).alias("part"))
-    tiles = index.unionByName(asked).repartition(blocks * parts, "block", "part").groupBy("block", "part")
-    found = tiles.applyInPandas(lambda pdf: _search(pdf, model, k), "query_id long, vec_id long, score double")
+    usable = stored(comparable_vectors(vectors.withColumn("asks", F.coalesce(asks, F.lit(False))), "asks"))
+    sample = hashed_share(usable, "vec_id", "size", SAMPLE_ROWS).toPandas().sort_values("vec_id", kind="stable")
+    models = {size: fit_codes(matrix(own["embedding"]), k) for size, own in sample.groupby("size")}
+    blocks, parts = block_count(usable.count()), block_count(usable.where("asks").count())
+    placed, part = with_blocks(usable), block_of(F.lit(parts))
+    index = placed.withColumn("asks", F.lit(False)).withColumn("part", _each(F.lit(parts)))
+    asked = placed.where("asks").withColumn("part", part).withColumn("block", _each(F.col("blocks")))
+    tiles = index.unionByName(asked).repartition(blocks * parts, "size", "block", "part").groupBy("size", "block", "part")
+    found = tiles.applyInPandas(lambda pdf: _search(pdf, models, k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -4,32 +4,40 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sightline.llm.common import stored
+
 BLOCK_ROWS = 8192
 
 
-def comparable_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` of the rows that have a direction.
+def comparable_vectors(vectors: DataFrame, *others: str) -> DataFrame:
+    """``vec_id``, ``embedding``, its ``size`` and any ``others`` of the rows that have a direction.
 
-    Null vectors, zero vectors and vectors with a null or non-finite component
-    are left out, and so are those of another length than the most common one:
-    no cosine is defined for them.
+    Null vectors, zero vectors and vectors with a null or non-finite component are
+    left out: no cosine is defined for them. Nor is there one between vectors of
+    different sizes.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = vectors.where(finite & F.exists("embedding", lambda x: x != 0)).select("vec_id", "embedding")
-    sizes = whole.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).limit(1).collect()
-    return whole.where(F.size("embedding") == (sizes[0].n if sizes else 0))
+    usable = vectors.where(finite & F.exists("embedding", lambda x: x != 0))
+    return usable.select("vec_id", "embedding", F.size("embedding").alias("size"), *others)
 
 
 def block_count(rows: int) -> int:
     return max(1, -(-rows // BLOCK_ROWS))
 
 
-def block_of(blocks: int):
+def with_blocks(usable: DataFrame) -> DataFrame:
+    """Add ``blocks``, the number of blocks that hold the vectors of a row's size, and ``block``, its own."""
+    # Stored, so that the planner knows the size of this table and joins accordingly.
+    sizes = stored(usable.groupBy("size").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks")))
+    return usable.join(sizes, "size").withColumn("block", block_of(F.col("blocks")))
+
+
+def block_of(blocks: Column) -> Column:
     """A row's block: by hash of its id, so blocks are even whatever the vectors hold."""
-    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    return F.pmod(F.xxhash64("vec_id"), blocks).cast("int")
 
 
 def matrix(column: pd.Series) -> np.ndarray:
