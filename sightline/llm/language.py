@@ -1,15 +1,13 @@
 """Language identification by prediction by partial matching.
 
-Each language has a tree of byte contexts: how often each byte followed the two
-bytes before it, the one byte before it, and anything. A byte unseen in a context
-costs that context's escape and is coded in the next shorter one. The language
-that codes a text in the fewest bits wins.
-
-The statistics are frozen after training, so the cost of every byte in every
-context is worked out once into a table, and a text's exact code length is a sum
-of table entries. The trees are counted over about ``SAMPLE_DOCUMENTS`` documents
-of each language. The ``ALPHABET`` most frequent bytes keep their identity; all
-others share one symbol.
+Each language has a tree of byte contexts: how often each byte followed the
+``CONTEXT`` bytes before it, and every shorter run of them. A byte unseen in a
+context costs that context's escape and is coded in the next shorter one. The
+language that codes a text in the fewest bits wins.
+
+The trees are counted over about ``SAMPLE_DOCUMENTS`` documents of each language
+and frozen after training. They are sparse: only bytes and contexts that occur in
+a language take room, so every script keeps its own.
 """
 
 from __future__ import annotations
@@ -25,85 +23,96 @@ from sightline.llm.arrays import chunks, row_sums
 from sightline.llm.common import hashed_share
 
 SAMPLE_DOCUMENTS = 2000
-ALPHABET = 95
+CONTEXT = 3
 UNKNOWN = "und"
 
+# Of each order: what was seen after contexts of that many bytes with its probability, and the contexts with their escapes.
+Tree = list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
-def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Every byte, lowest, below the bytes before it. Line ends stand before each text."""
+    grams = data.astype(np.uint32)
+    into = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    for back in range(1, CONTEXT + 1):
+        grams |= np.where(into >= back, np.roll(data, back), 10).astype(np.uint32) << np.uint32(8 * back)
+    return grams
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in chunks(batches, "text"):
-        if len(data) < 3:
-            continue
-        wide = data.astype(np.int32)
-        grams = wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]
-        row = np.repeat(np.arange(rows.num_rows), np.diff(offsets))
-        same = row[:-2] == row[2:]
         langs = rows.column("lang").dictionary_encode()
-        keys, n = np.unique(langs.indices.to_numpy()[row[:-2][same]].astype(np.int64) << 24 | grams[same], return_counts=True)
-        yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(keys >> 24)), pa.array(keys & 0xFFFFFF), pa.array(n)], names=["lang", "gram", "n"])
+        lang = np.repeat(langs.indices.to_numpy().astype(np.int64), np.diff(offsets))
+        keys, n = np.unique(lang << 32 | _grams(data, offsets), return_counts=True)
+        yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(keys >> 32)), pa.array(keys & 0xFFFFFFFF), pa.array(n)], names=["lang", "gram", "n"])
 
 
-def _probabilities(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """The last axis is the coded symbol. An unseen one escapes to the shorter context; an unseen context is skipped."""
-    total, distinct = counts.sum(-1, keepdims=True), (counts > 0).sum(-1, keepdims=True)
-    weight = np.maximum(total + distinct, 1)
-    coded = np.where(counts > 0, counts / weight, distinct / weight * shorter)
-    return np.where(total > 0, coded, shorter)
+def _grow(grams: np.ndarray, n: np.ndarray) -> Tree:
+    tree = []
+    for order in range(CONTEXT + 1):
+        seen, place = np.unique(grams & (1 << 8 * (order + 1)) - 1, return_inverse=True)
+        count = np.bincount(place, n)
+        contexts, context = np.unique(seen >> 8, return_inverse=True)
+        distinct = np.bincount(context)
+        total = np.bincount(context, count) + distinct
+        tree.append((seen.astype(np.uint32), count / total[context], contexts.astype(np.uint32), distinct / total))
+    return tree
 
 
-def fit_languages(docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Languages, each byte's symbol, and the bits of every (context, byte) in every language.
+def fit_languages(docs: DataFrame) -> dict[str, Tree]:
+    """The context tree of every language in ``docs``.
 
-    ``docs`` has ``doc_id``, ``text`` and ``lang``; rows with a null in the last two teach nothing.
+    ``docs`` has ``doc_id``, ``text`` and ``lang``; rows with a null in one of
+    them, and languages that have only empty texts, teach nothing.
     """
     known = docs.select("doc_id", F.col("text").cast("binary").alias("text"), "lang").dropna()
-    counted = hashed_share(known, "doc_id", "lang", SAMPLE_DOCUMENTS).select("text", "lang").mapInArrow(_trigrams, "lang string, gram long, n long")
+    counted = hashed_share(known, "doc_id", "lang", SAMPLE_DOCUMENTS).select("text", "lang").mapInArrow(_count, "lang string, gram long, n long")
     trained = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
-    langs = sorted(trained["lang"].unique())
-    grams, n = trained["gram"].to_numpy(np.int64), trained["n"].to_numpy(np.float64)
-    frequency = np.bincount(grams & 255, n, minlength=256)
-    symbols = np.full(256, ALPHABET, np.int32)
-    symbols[np.argsort(-frequency, kind="stable")[:ALPHABET]] = np.arange(ALPHABET)
-    size = ALPHABET + 1
-    counts = np.zeros((len(langs), size, size, size), np.float32)
-    np.add.at(counts, (np.searchsorted(langs, trained["lang"]), symbols[grams >> 16], symbols[grams >> 8 & 255], symbols[grams & 255]), n)
-    two, one = counts.sum(1), counts.sum((1, 2))
-    none = np.full((len(langs), size), 1 / size)
-    table = _probabilities(counts, _probabilities(two, _probabilities(one, none)[:, None])[:, None])
-    return langs, symbols, np.ascontiguousarray(-np.log2(table).reshape(len(langs), size**3).T, np.float32)
-
-
-def _scorer(langs: list[str], symbols: np.ndarray, bits: np.ndarray) -> Callable:
+    return {lang: _grow(own["gram"].to_numpy(np.int64), own["n"].to_numpy(np.float64)) for lang, own in trained.groupby("lang")}
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return place, keys[place] == wanted
+
+
+def probabilities(tree: Tree, grams: np.ndarray, order: int = CONTEXT) -> np.ndarray:
+    """How likely each gram's last byte is after the ``order`` bytes before it."""
+    held, probability, contexts, escape = tree[order]
+    less = 1 / 256
+    if order:
+        shorter, place = np.unique(grams & np.uint32((1 << 8 * order) - 1), return_inverse=True)
+        less = probabilities(tree, shorter, order - 1)[place]
+    context, known = _find(contexts, grams >> np.uint32(8))
+    gram, seen = _find(held, grams)
+    return np.where(seen, probability[gram], np.where(known, escape[context] * less, less))
+
+
+def _scorer(model: dict[str, Tree]) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = symbols.max() + 1
-        blank = symbols[10]
+        langs = np.array(list(model), object)
         for rows, data, offsets in chunks(batches, "text"):
-            coded = symbols[data]
-            before, earlier = np.full_like(coded, blank), np.full_like(coded, blank)
-            before[1:], earlier[2:] = coded[:-1], coded[:-2]
-            starts = offsets[:-1][np.diff(offsets) > 0]
-            before[starts] = earlier[starts] = blank
-            earlier[starts[np.isin(starts + 1, offsets, invert=True)] + 1] = blank
-            lengths = row_sums(bits[(earlier * size + before) * size + coded], offsets)
-            best = lengths.argmin(1)
+            grams, place = np.unique(_grams(data, offsets), return_inverse=True)
+            lengths = np.stack([row_sums(-np.log2(probabilities(tree, grams))[place], offsets) for tree in model.values()], axis=1)
             shares = 1 / np.exp2(np.maximum(lengths.min(1, keepdims=True) - lengths, -1000)).sum(1)
             readable = rows.column("readable").to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(np.where(readable, np.array(langs, object)[best], UNKNOWN), pa.string()), pa.array(np.where(readable, shares, 0.0))],
+                [rows.column("doc_id"), pa.array(np.where(readable, langs[lengths.argmin(1)], UNKNOWN), pa.string()), pa.array(np.where(readable, shares, 0.0))],
                 names=["doc_id", "lang", "score"],
             )
 
     return score
 
 
-def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray]) -> DataFrame:
+def identify_languages(docs: DataFrame, model: dict[str, Tree]) -> DataFrame:
     """``doc_id``, ``lang`` and ``score`` of every row of ``docs``.
 
     ``score`` is the winner's share of the probability of the whole text. A text
     that is null or has no letter, and any text where no language was learned,
-    is ``und`` with score 0.
+    is ``und`` with score 0. Repeated rows are scored each.
     """
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    if not model[0]:
+    if not model:
         return docs.select("doc_id", F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"), readable.alias("readable"))
-    return texts.mapInArrow(_scorer(*model), "doc_id long, lang string, score double")
+    return texts.mapInArrow(_scorer(model), "doc_id long, lang string, score double")

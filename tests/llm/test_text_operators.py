@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sightline.llm import mixing, quality, repeated_passages
 from sightline.llm.chat_format import CONTROLS, chat_digests, chat_records, escape, format_chats, read_turns, unescape
 from sightline.llm.common import held_out
-from sightline.llm.language import fit_languages, identify_languages
+from sightline.llm.language import CONTEXT, fit_languages, identify_languages
 from sightline.llm.mixing import draw_mixture, mix_documents, shard_blocks, target_sizes
 from sightline.llm.near_duplicates import near_duplicates
 from sightline.llm.packing import WINDOW, pack_documents
@@ -206,3 +206,36 @@ def test_models_hold_on_documents_they_have_not_seen(spark):
     assert [langs[i].lang for i in (400, 401, 402)] == ["und"] * 3 and all(0 <= s <= 1 for s in scores.values()) and len(scores) == 403
     nothing = docs.limit(0)
     assert identify_languages(docs, fit_languages(nothing)).count() == 403 and score_quality(docs, fit_quality(docs, nothing)).count() == 403
+
+
+def test_languages_are_coded_byte_by_byte(spark):
+    # Every byte value occurs in one of the languages, as do long and repeated texts.
+    alphabets = {"low": range(32, 127), "wide": range(0x400, 0x460), "high": range(0x4E00, 0x4E80)}
+    rng = random.Random(6)
+    rows = [(i, "".join(chr(c) for c in rng.choices(alphabets[lang], k=rng.choice([3, 60, 900]))), lang) for i, lang in enumerate(sorted(alphabets) * 8)]
+    rows += [(24, rows[0][1], "low"), (25, rows[0][1], None), (26, "ab", "low"), (27, "word " * 100_000, "low")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    counts = {lang: {} for lang in alphabets}
+    padded = lambda text: b"\n" * CONTEXT + text.encode()
+    for _, text, lang in rows:
+        data = padded(text)
+        for end in range(CONTEXT, len(data) if lang else 0):
+            for order in range(CONTEXT + 1):
+                after = counts[lang].setdefault(data[end - order : end], {})
+                after[data[end]] = after.get(data[end], 0) + 1
+
+    def likely(lang, context, byte):
+        less = likely(lang, context[1:], byte) if context else 1 / 256
+        after = counts[lang].get(context)
+        if not after:
+            return less
+        return after.get(byte, len(after) * less) / (sum(after.values()) + len(after))
+
+    found = {r.doc_id: r for r in identify_languages(docs, fit_languages(docs)).collect()}
+    for i, text, _ in rows[:27]:
+        data = padded(text)
+        bits = {lang: -sum(np.log2(likely(lang, data[end - CONTEXT : end], data[end])) for end in range(CONTEXT, len(data))) for lang in counts}
+        if found[i].lang != "und":
+            assert found[i].lang == min(bits, key=bits.get)
+            assert found[i].score == pytest.approx(1 / sum(2.0 ** max(min(bits.values()) - b, -1000) for b in bits.values()))
+    assert found[27].lang == "low" and len(found) == 28
