@@ -45,7 +45,8 @@ SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 NO_TERM = 0xFFFFFFFF
 PIECE = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Possessive runs never backtrack, which makes splitting faster and gives the same words.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 def load_encoder(path: str) -> tiktoken.Encoding:
