@@ -65,14 +65,26 @@ class Landing:
         self.path, self.schema, self.checked = path, schema, set()
         spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
-    def check_arrivals(self, spark: SparkSession) -> None:
-        """Fail if a file that has arrived since the last check holds an undeclared column."""
+    def check_arrivals(self, spark: SparkSession) -> list[str]:
+        """Names of the files that have arrived since the last check. Fails if one holds an undeclared column."""
         arrived = spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.path).inputFiles()
         new = sorted(set(arrived) - self.checked)
         if new:
-            # The names come encoded as addresses; as paths, they must not be taken for patterns.
-            check_files(spark, [re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(name)) for name in new], self.schema)
+            check_files(spark, [_as_path(name) for name in new], self.schema)
             self.checked.update(new)
+        return new
+
+
+def read_files(spark: SparkSession, names: list[str], schema: T.StructType) -> DataFrame:
+    """The rows of files that :class:`Landing` named."""
+    if not names:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*[_as_path(name) for name in names])
+
+
+def _as_path(name: str) -> str:
+    """The names come encoded as addresses; as paths, they must not be taken for patterns."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(name))
 
 
 def read_forest(spark: SparkSession, source_dir: str) -> DataFrame:

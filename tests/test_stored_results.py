@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from builders import forest, grassland, park_units
 from sightline.plans import incremental
 from sightline.sources.sinks import read_csv, write_csv, write_table
-from sightline.sources.tables import SchemaMismatch, read_declared
+from sightline.sources.tables import SchemaMismatch, read_files, read_declared
 from sightline.sources.versions import current_version, new_version
 from sightline.schema import FOREST_SCHEMA
 from sightline.streaming import cleaning as streaming
@@ -124,3 +124,14 @@ def test_workbooks_load_once_even_after_a_stop(spark, tmp_path, monkeypatch):
     assert load() == 4 and load() == 4
     ledger = incremental.loaded_workbooks(spark, f"{tmp_path}/table")
     assert sorted(r.Source_File for r in ledger.collect()) == ["again.xlsx", "forest_test_00000.xlsx", "grassland_first.xlsx", "grassland_second.xlsx"]
+
+
+def test_later_loads_read_only_new_files(spark, tmp_path, monkeypatch):
+    read = []
+    monkeypatch.setattr(incremental, "read_files", lambda session, names, schema: read.extend(names) or read_files(session, names, schema))
+    load = lambda: incremental.append_new_workbooks(spark, f"{tmp_path}/forest", f"{tmp_path}/grassland", park_units(spark), f"{tmp_path}/table").count()
+    _landing(spark, tmp_path, "first", {"Plot_Name": "A"})
+    assert load() == 2 and any("first" in name for name in read)
+    read.clear()
+    _landing(spark, tmp_path, "odd name [2]", {"Plot_Name": "B", "Source_File": "b.xlsx"})
+    assert load() == 4 and read and not any("first" in name for name in read)
