@@ -22,7 +22,7 @@ import os
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +49,7 @@ PIECE = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
+@cache
 def load_encoder(path: str) -> tiktoken.Encoding:
     """The byte-level BPE of a ``tokenizers`` file; in texts, its added tokens stand for themselves."""
     with open(path, encoding="utf-8") as file:
@@ -78,12 +79,20 @@ def tokenize_documents(docs: DataFrame, tokenizer: str, width: str, end: int = 0
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_tokenizes(tokenizer, end, width), "doc_id long, tokens binary")
 
 
+def _terms(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A document's distinct ids, and how often it has each."""
+    ids = np.sort(ids.astype(np.uint32))
+    ends = np.append(np.flatnonzero(ids[1:] != ids[:-1]) + 1, len(ids))
+    counts = ends.copy()
+    counts[1:] -= ends[:-1]
+    return ids[ends - 1], counts
+
+
 def _document_counts(batches: Iterator[pa.RecordBatch], width: str) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1, np.int64)
     for batch in batches:
         for tokens in batch.column("tokens"):
-            held = np.sort(np.frombuffer(tokens.as_buffer(), width))
-            held = held[np.append(True, held[1:] != held[:-1])]
+            held, _ = _terms(np.frombuffer(tokens.as_buffer(), width))
             if held[-1] >= len(counts):
                 counts = np.append(counts, np.zeros(int(held[-1]) + 1 - len(counts), np.int64))
             counts[held] += 1
@@ -100,7 +109,7 @@ def _placed(batches: Iterator[pa.RecordBatch], width: str, rarity: np.ndarray, h
         places, sizes = np.full((batch.num_rows, PLACE_TERMS + 1), NO_TERM, ">u4"), []
         for place, tokens in zip(places, batch.column("tokens"), strict=True):
             ids = np.frombuffer(tokens.as_buffer(), width)
-            terms, counts = np.unique(ids, return_counts=True)
+            terms, counts = _terms(ids)
             weight = np.where(held[terms] > 1, _weights(rarity[terms], counts, len(ids) / mean), 0)
             best = np.argsort(-weight, kind="stable")[:PLACE_TERMS]
             best = np.sort(common[terms[best[weight[best] > 0]]])
@@ -127,7 +136,7 @@ class _Index:
     """BM25 between the left-overs of one shard, over all their terms."""
 
     def __init__(self, documents: list[np.ndarray], rarity: np.ndarray, mean: float):
-        terms, counts = zip(*(np.unique(d, return_counts=True) for d in documents), strict=True)
+        terms, counts = zip(*map(_terms, documents), strict=True)
         lengths = np.array([len(d) for d in documents]) / mean
         term, count, row = np.concatenate(terms), np.concatenate(counts), np.repeat(np.arange(len(terms)), [len(t) for t in terms])
         weight = _weights(rarity[term], count, lengths[row])
@@ -161,6 +170,8 @@ def _pack(batches: Iterator[pa.RecordBatch], width: str, rarity: np.ndarray, mea
         nonlocal sequence, filled
         index = _Index([doc["tokens"] for doc in docs], rarity, mean)
         places = np.array([np.frombuffer(doc["place"], ">u4")[:PLACE_TERMS] for doc in docs]).astype(np.int64)
+        by_term = np.argsort(places, axis=None, kind="stable")
+        terms, by_term = places.ravel()[by_term], by_term // PLACE_TERMS
         sizes = np.array([len(doc["tokens"]) for doc in docs])
         left = sizes.copy()
 
@@ -180,7 +191,11 @@ def _pack(batches: Iterator[pa.RecordBatch], width: str, rarity: np.ndarray, mea
             waiting = left > 0
             waiting[seed] = False
             if not last:
-                waiting &= np.isin(places, places[seed][places[seed] < NO_TERM]).any(1)
+                own = places[seed][places[seed] < NO_TERM]
+                alike = np.zeros(len(docs), bool)
+                for start, end in zip(np.searchsorted(terms, own), np.searchsorted(terms, own, "right"), strict=True):
+                    alike[by_term[start:end]] = True
+                waiting &= alike
             found = np.flatnonzero(waiting)
             if not last and left[seed] + left[found].sum() < WINDOW:
                 return found[:0]
