@@ -36,8 +36,9 @@ from sightline.llm.common import stored
 WINDOW = 1024
 SHARD_TOKENS = 1_000_000
 PLACE_TERMS = 8
-# Parts of the corpus that are sorted apart from each other; each may be sorted by a task of its own.
-RANGES = 2000
+# Parts of the corpus are sorted apart from each other, each by a task of its own if there are enough tasks. They hold
+# about so many tokens, and more once there are too many parts for a list of their borders.
+RANGE_TOKENS, MOST_RANGES = 100_000, 100_000
 # BM25's usual constants: how soon repeats of a term stop counting, and how far length counts against a document.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
@@ -267,9 +268,10 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     placed = partial(_placed, width=width, rarity=rarity, held=held, mean=mean)
     columns = "doc_id long, start long, doc_tokens long, place binary, tokens binary"
     # A sample of places divides the corpus into ranges; documents are placed only once.
-    share = min(1.0, 20 * RANGES / max(total.documents, 1))
+    ranges = min(int(total.documents * mean / RANGE_TOKENS) + 1, MOST_RANGES)
+    share = min(1.0, 5 * ranges / max(total.documents, 1))
     sample = sorted(bytes(r.place) for r in tokens.sample(share, seed=1).mapInArrow(placed, columns).select("place").collect())
-    borders = sample[:: -(-len(sample) // RANGES) or 1]
+    borders = sample[:: -(-len(sample) // ranges) or 1]
     waiting = tokens.mapInArrow(partial(_in_ranges, placed=placed, borders=borders), f"{columns}, part int")
     schema = ", ".join(f"{name} long" for name in PIECE) + ", place binary, tokens binary"
     near, rest = (partial(_pack, width=width, rarity=rarity, mean=mean, last=last) for last in (False, True))
