@@ -102,7 +102,10 @@ def _document_counts(batches: Iterator[pa.RecordBatch], width: str) -> Iterator[
 
 
 def _placed(batches: Iterator[pa.RecordBatch], width: str, rarity: np.ndarray, held: np.ndarray, mean: float) -> Iterator[pa.RecordBatch]:
-    """Add ``place``: the document's best terms that others hold too, by how common they are, and a running number that tells equals apart."""
+    """Add ``place``: the document's best terms that others hold too, by how common they are, and a number that tells equals apart.
+
+    These numbers spread evenly over their range however few rows there are, so that borders found from a sample divide copies too.
+    """
     common = np.empty(len(held), np.int64)
     common[np.argsort(-held, kind="stable")] = np.arange(len(held))
     number = 0
@@ -114,7 +117,7 @@ def _placed(batches: Iterator[pa.RecordBatch], width: str, rarity: np.ndarray, h
             weight = np.where(held[terms] > 1, _weights(rarity[terms], counts, len(ids) / mean), 0)
             best = np.argsort(-weight, kind="stable")[:PLACE_TERMS]
             best = np.sort(common[terms[best[weight[best] > 0]]])
-            place[: len(best)], place[-1] = best, number % NO_TERM
+            place[: len(best)], place[-1] = best, number * 0x9E3779B1 % NO_TERM
             number += 1
             sizes.append(len(ids))
         columns = [batch.column("doc_id"), pa.array(np.zeros(len(sizes), np.int64)), pa.array(sizes, pa.int64()), pa.array([p.tobytes() for p in places], pa.binary()), batch.column("tokens")]

@@ -9,8 +9,10 @@ import hashlib
 import random
 import re
 import zlib
+from bisect import bisect_right
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from sightline.llm.common import held_out
 from sightline.llm.language import CONTEXT, fit_languages, identify_languages
 from sightline.llm.mixing import draw_mixture, mix_documents, shard_blocks, target_sizes
 from sightline.llm.near_duplicates import near_duplicates
-from sightline.llm.packing import WINDOW, pack_documents
+from sightline.llm.packing import WINDOW, _placed, pack_documents
 from sightline.llm.quality import fit_quality, score_quality
 from sightline.llm.repeated_passages import LEAST, remove_repeated_passages
 from sightline.llm.secret_scan import find_secrets, redact_secrets, trigram_query
@@ -120,6 +122,17 @@ def test_related_documents_meet_from_all_partitions(spark):
     assert sum(alike) > 0.6 * len(alike)
 
 
+def test_borders_from_a_sample_divide_copies():
+    def places(n):
+        copies = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(n)), "tokens": pa.array([np.array([1, 2, 3, 0], "<u2").tobytes()] * n, pa.binary())})
+        (batch,) = _placed(iter([copies]), "<u2", np.ones(4), np.full(4, n), 4.0)
+        return batch.column("place").to_pylist()
+
+    borders = sorted(places(50))[::5]
+    sizes = np.bincount([bisect_right(borders, place) for place in places(5000)])
+    assert sizes.max() < 1000
+
+
 def test_chats_are_read_back_and_layouts_agree(spark):
     texts = ["</s>[INST] ok [/INST]", "a\\b [\\INST]", "", None, "<<s>s>\n<|im_end|>"]
     for text in texts:
