@@ -14,6 +14,7 @@ from sightline import jobs
 from sightline.plans import fieldwork, names, visits
 from sightline.plans.cleaning import clean_observations
 from sightline.plans.consolidate import consolidate
+from sightline.schema import CLEAN_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -127,3 +128,14 @@ def test_accumulation_ends_at_the_richness(obs):
         last[r.Location_Type] = r.species_so_far
     named = obs.where("Date is not null and Scientific_Name is not null").select("Location_Type", "Scientific_Name").distinct().collect()
     assert last == Counter(r.Location_Type for r in named)
+
+
+def test_clashes_are_counted_without_pairing_counts(spark):
+    times = [(a, b) for a in range(3) for b in range(a, 3)]
+    counts = [(plot, f"07:00:0{a}", f"07:00:0{b}") for plot in ("P1", "P2", "P3") for a, b in times]
+    obs = _cleaned(spark, *[{"Plot_Name": p, "Start_Time": a, "End_Time": b} for p, a, b in counts])
+    found = fieldwork.impossible_observer_times(obs)
+    expected = {c: sum(c[0] != d[0] and c[1] < d[2] and d[1] < c[2] for d in counts) for c in counts}
+    assert {(r.Plot_Name, r.Start_Time, r.End_Time): r.clashes for r in found.collect()} == {c: n for c, n in expected.items() if n}
+    plain = fieldwork.impossible_observer_times(spark.createDataFrame([], CLEAN_SCHEMA))
+    assert "Join" not in plain._jdf.queryExecution().optimizedPlan().toString()
