@@ -8,6 +8,7 @@ from sightline.operators.aggregations import crosstab_over_domain, histogram, hi
 from sightline.operators.filters import filter_in
 from sightline.operators.joins import align_to_domain, lookup_enrich
 from sightline.operators.ranking import order_by_category, top_k, top_n_per_group
+from sightline.operators.sets import drop_exact_duplicates, one_of_equal_rows
 
 
 def test_align_to_domain_keeps_order_and_marks_absent_labels(spark):
@@ -75,3 +76,22 @@ def test_summaries_counts_and_formats(spark):
         format_count(F.lit(15372)), format_percent(F.lit(12.34)), round_measure(F.lit(2.25))
     ).collect()[0]
     assert tuple(row) == ("15,372", "12.3%", 2.3)
+
+
+def test_repeats_are_dropped_whatever_their_text_holds(spark):
+    # Made up for the test: text with quotes, brackets, control characters and line breaks.
+    texts = [None, "", " ", "null", '["a",null]', 'a"b\\', "a\nb\r\t", "\x01\x1f", "é 😀"]
+    rows = [(a, b, n, x, f"file {i}") for i in (1, 2) for a in texts for b in texts for n, x in ((1, 0.5), (None, None))]
+    df = spark.createDataFrame(rows, "a string, b string, n int, x double, file string")
+    expected = sorted({r[:4] for r in rows}, key=repr)
+    for kept in (drop_exact_duplicates(df, ["file"]), drop_exact_duplicates(df, ["file"], gather_by=["b", "n"]), one_of_equal_rows(df, ["file"])):
+        assert kept.columns == ["a", "b", "n", "x"]
+        assert sorted(map(tuple, kept.collect()), key=repr) == expected
+
+
+def test_dropping_repeats_shuffles_no_more_than_it_must(spark):
+    df = spark.createDataFrame([("a", "b", "c")], "a string, b string, c string")
+    optimized = lambda rows: rows._jdf.queryExecution().optimizedPlan().toString()
+    grouped = next(line for line in optimized(drop_exact_duplicates(df)).split("\n") if "Aggregate" in line)
+    assert "Aggregate [_texts#" in grouped and "a#" not in grouped
+    assert "first(b" in optimized(one_of_equal_rows(df).select("b")) and "first(c" not in optimized(one_of_equal_rows(df).select("b"))

@@ -30,6 +30,7 @@ def test_cleaning_job_writes_partitioned_table_csv_and_report(spark, scratch):
     fresh = jobs.cleaned_observations(spark, src)
     assert stored.exceptAll(fresh).count() == 0 and fresh.exceptAll(stored).count() == 0
     csv = read_csv(spark, os.path.join(folder, "observations_csv"), CLEAN_SCHEMA)
+    assert all(name.endswith(".csv.gz") for name in csv.inputFiles())
     assert csv.exceptAll(stored).count() == 0 and stored.exceptAll(csv).count() == 0
     saved = spark.read.parquet(os.path.join(folder, "cleaning_report")).collect()
     assert [tuple(r) for r in saved] == [tuple(r) for r in jobs.cleaning_report(spark, src).collect()]
