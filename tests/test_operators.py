@@ -95,3 +95,11 @@ def test_dropping_repeats_shuffles_no_more_than_it_must(spark):
     grouped = next(line for line in optimized(drop_exact_duplicates(df)).split("\n") if "Aggregate" in line)
     assert "Aggregate [_texts#" in grouped and "a#" not in grouped
     assert "first(b" in optimized(one_of_equal_rows(df).select("b")) and "first(c" not in optimized(one_of_equal_rows(df).select("b"))
+
+
+def test_rows_are_shuffled_once_and_compared_afterwards(spark):
+    df = spark.createDataFrame([("a", 1, 0.0), ("a", 1, -0.0), ("b", None, None)], "a string, n int, x double")
+    for kept in (drop_exact_duplicates(df), drop_exact_duplicates(df, gather_by=["a", "n"]), one_of_equal_rows(df)):
+        steps = kept._jdf.queryExecution().executedPlan().toString()
+        assert steps.count("Exchange hashpartitioning") == 1 and "Aggregate" not in steps.split("Exchange hashpartitioning")[1]
+        assert kept.count() == 2
