@@ -7,12 +7,13 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import forest, grassland, park_units
 from conftest import data_dir
 from sightline import jobs
 from sightline.plans import fieldwork, names, visits
-from sightline.plans.cleaning import clean_observations
+from sightline.plans.cleaning import clean_observations, gathered_observations
 from sightline.plans.consolidate import consolidate
 from sightline.schema import CLEAN_SCHEMA
 
@@ -47,6 +48,15 @@ def test_point_counts_match_a_plain_grouping(obs):
             assert r[c] == usual(x[c] for x in rows), c
 
 
+def test_point_counts_shuffle_each_sighting_once(spark):
+    rows = [{"Visit": 1}, {"Visit": 1, "Source_File": "again.xlsx"}, {"Visit": 2}, {"Visit": 2, "Scientific_Name": None}, {"Plot_Name": None}]
+    raw, units = consolidate({"Forest": forest(spark, *rows), "Grassland": grassland(spark, *rows)}), F.broadcast(park_units(spark))
+    found = visits.point_counts(gathered_observations(raw, units, visits.on_plots, visits.POINT_COUNT))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [(r.observations, r.Visit, [tuple(s) for s in r.species]) for r in found.collect()] == [(3, 2, [("Testus warbleri", 2)])] * 2
+    assert sorted(found.collect()) == sorted(visits.point_counts(clean_observations(raw, units)).collect())
+
+
 def test_sessions_equal_a_sequential_pass(obs):
     days = defaultdict(list)
     for r in obs.where("Observer is not null and Date is not null and End_Time >= Start_Time").collect():
