@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sightline.operators.sets import row_digest
-from sightline.plans.cleaning import add_unit_names, derive_fields, drop_repeated_rows
+from sightline.operators.sets import pack_text, short_digest, unpack_text
+from sightline.plans.cleaning import PROVENANCE_COLUMNS, add_unit_names, derive_fields
 from sightline.plans.consolidate import consolidate
 from sightline.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, FOREST_SCHEMA, GRASSLAND_SCHEMA
 from sightline.sources.tables import Landing, read_files
@@ -25,7 +25,7 @@ from sightline.sources.versions import stored_or_empty
 LEDGER_SCHEMA = T.StructType().add("Location_Type", "string").add("Source_File", "string").add("run", "string")
 FILES_SCHEMA = T.StructType().add("file", "string").add("run", "string")
 # What a raw row was, to recognise repeats in later workbooks; cleaning can make different raw rows equal.
-STORED_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("raw_digest", T.StringType()), T.StructField("run", T.StringType())])
+STORED_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("raw_digest", T.BinaryType()), T.StructField("run", T.StringType())])
 
 
 def loaded_workbooks(spark: SparkSession, root: str) -> DataFrame:
@@ -45,6 +45,13 @@ def stored_observations(spark: SparkSession, root: str) -> DataFrame:
     return rows.join(loaded_workbooks(spark, root).select("run").distinct(), "run", "left_semi")
 
 
+def _stored_digests(spark: SparkSession, root: str) -> DataFrame:
+    """What the stored raw rows were. Earlier tables hold the whole digest as hex digits, of which the first 16 bytes count."""
+    digest = F.col("raw_digest")
+    short = F.when(F.length(digest) == 64, F.substring(F.unhex(digest.cast("string")), 1, 16)).otherwise(digest)
+    return stored_observations(spark, root).select(short.alias("raw_digest"))
+
+
 def append_new_workbooks(spark: SparkSession, forest: str, grassland: str, park_units: DataFrame, root: str) -> DataFrame:
     """Clean and store the workbooks of two landing folders that no completed run has loaded.
 
@@ -66,8 +73,10 @@ def append_new_workbooks(spark: SparkSession, forest: str, grassland: str, park_
     run = uuid.uuid4().hex
     names = new.select("Location_Type", "Source_File", F.lit(run).alias("run")).distinct().persist()
     if not names.isEmpty():
-        rows = drop_repeated_rows(new.select(*raw.columns))
-        rows = rows.withColumn("raw_digest", row_digest(rows)).join(stored_observations(spark, root).select("raw_digest"), "raw_digest", "left_anti")
+        plain = new.select(*raw.columns).drop(*PROVENANCE_COLUMNS)
+        # One shuffle by the digest serves both comparisons: among the new rows and with the stored ones.
+        keyed = pack_text(plain.withColumn("raw_digest", short_digest(plain))).repartition("raw_digest").dropDuplicates(["raw_digest"])
+        rows = unpack_text(keyed.join(_stored_digests(spark, root), "raw_digest", "left_anti"), plain.columns)
         cleaned = derive_fields(add_unit_names(rows, park_units)).select(*CLEAN_COLUMNS, "raw_digest")
         cleaned.write.parquet(f"{root}/observations/run={run}")
         spark.createDataFrame([(file, run) for file in arrived], FILES_SCHEMA).write.mode("append").parquet(f"{root}/read_files")

@@ -11,7 +11,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from builders import forest, grassland, park_units
+from sightline.operators.sets import row_digest
 from sightline.plans import incremental
+from sightline.plans.consolidate import consolidate
 from sightline.sources.sinks import read_csv, write_csv, write_table
 from sightline.sources.tables import SchemaMismatch, read_files, read_declared
 from sightline.sources.versions import current_version, new_version
@@ -126,6 +128,18 @@ def test_workbooks_load_once_even_after_a_stop(spark, tmp_path, monkeypatch):
     assert sorted(r.Source_File for r in ledger.collect()) == ["again.xlsx", "forest_test_00000.xlsx", "grassland_first.xlsx", "grassland_second.xlsx"]
 
 
+def test_loads_know_stored_rows_by_short_digests(spark, tmp_path):
+    """Tables that were stored with whole digests, as hex digits, still know their rows."""
+    load = lambda table: incremental.append_new_workbooks(spark, f"{tmp_path}/forest", f"{tmp_path}/grassland", park_units(spark), f"{tmp_path}/{table}").count()
+    _landing(spark, tmp_path, "first", {"Plot_Name": "A"})
+    assert load("table") == 2
+    assert {len(r.raw_digest) for r in incremental.stored_observations(spark, f"{tmp_path}/table").collect()} == {16}
+    raw = consolidate({"Forest": spark.read.parquet(f"{tmp_path}/forest/*"), "Grassland": spark.read.parquet(f"{tmp_path}/grassland/*")}).drop("Source_File")
+    raw.select(row_digest(raw).alias("raw_digest")).write.parquet(f"{tmp_path}/earlier/observations/run=1")
+    spark.createDataFrame([("Forest", "earlier.xlsx", "1")], incremental.LEDGER_SCHEMA).write.parquet(f"{tmp_path}/earlier/loaded_workbooks")
+    assert load("earlier") == 2
+
+
 def test_later_loads_read_only_new_files(spark, tmp_path, monkeypatch):
     read = []
     monkeypatch.setattr(incremental, "read_files", lambda session, names, schema: read.extend(names) or read_files(session, names, schema))
