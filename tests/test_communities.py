@@ -53,3 +53,13 @@ def test_a_workbook_sent_again_replaces_its_earlier_version(spark, tmp_path):
         workbooks.deliver_workbooks(spark, stopped, stopped, park_units(spark), str(tmp_path))
     assert workbooks.delivered_observations(spark, str(tmp_path)).count() == 3
     assert deliver("b") == ["R"]
+
+
+def test_choosing_the_latest_workbooks_does_not_shuffle_their_rows(spark, tmp_path, monkeypatch):
+    plans = []
+    clean = workbooks.clean_observations
+    monkeypatch.setattr(workbooks, "clean_observations", lambda raw, *rest: plans.append(raw._jdf.queryExecution().executedPlan().toString()) or clean(raw, *rest))
+    raw = consolidate({"Forest": forest(spark, {"Source_File": "a"}, {"Source_File": "b"})})
+    for _ in range(2):
+        assert workbooks.deliver_workbooks(spark, raw, raw, park_units(spark), str(tmp_path)).count() == 1
+    assert len(plans) == 2 and all("BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans)
