@@ -32,6 +32,14 @@ def test_rarefied_richness_is_the_exact_expectation(spark):
     assert near == pytest.approx(exact, rel=1e-7)
 
 
+def test_rarefied_richness_reads_the_sightings_once(spark):
+    rows = [("A", "Forest", "x"), ("A", "Forest", "y"), ("B", "Forest", "x")]
+    obs = spark.createDataFrame(rows, "Admin_Unit_Sheet string, Location_Type string, Scientific_Name string")
+    found = communities.rarefied_richness(obs.repartition("Scientific_Name"))
+    assert sorted((r.Admin_Unit_Sheet, r.sample_size, r.expected_species) for r in found.collect()) == [("A", 1, 1.0), ("B", 1, 1.0)]
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
 def test_ledger_counts_rows_that_other_workbooks_hold(spark):
     rows = [{"Source_File": "a"}, {"Source_File": "a"}, {"Source_File": "a", "Date": "soon"}, {"Source_File": "b"}, {"Source_File": "b", "Sky": None, "Admin_Unit_Sheet": "WXYZ"}]
     found = {r.Source_File: r for r in workbooks.workbook_ledger(consolidate({"Forest": forest(spark, *rows)})).collect()}
